@@ -114,3 +114,10 @@ classified AS (
             + CAST(customer_id IN ('', 'UNKNOWN') AS INT) END AS INT) AS customer_issues
   FROM events)
 """
+
+
+def numbered(spark: SparkSession, root: str, framing: str = "quotes") -> DataFrame:
+    """Unique lines of plain files with their record number and byte offset."""
+    from record_repair.sources.framing import numbered_lines
+
+    return numbered_lines(lines_from_table(file_lines(spark, root)), framing, carry=("part_time",))
