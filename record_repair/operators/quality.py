@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from record_repair.schema import INVALID_COLUMN_COUNT, INVALID_EVENT_TYPE, INVALID_TS
 
 
-def _counter_exprs() -> list[Column]:
+def counter_exprs() -> list[Column]:
     kept = F.col("reject_reason").isNull()
     reason = F.col("reject_reason")
     return [
@@ -28,12 +28,12 @@ def _counter_exprs() -> list[Column]:
 
 def quality_counters(classified: DataFrame) -> DataFrame:
     """One row with records_in and the six counters of a run."""
-    return classified.agg(*_counter_exprs())
+    return classified.agg(*counter_exprs())
 
 
 def quality_counters_by(classified: DataFrame, *keys: str | Column) -> DataFrame:
     """The counters per group, one row per group that has records."""
-    return classified.groupBy(*keys).agg(*_counter_exprs())
+    return classified.groupBy(*keys).agg(*counter_exprs())
 
 
 def day_key(col: str = "part_time") -> Column:

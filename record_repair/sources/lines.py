@@ -59,6 +59,20 @@ def read_text_lines(spark: SparkSession, root: str, paths: list[str] | None = No
     )
 
 
+def list_files(spark: SparkSession, root: str) -> DataFrame:
+    """``(path, part_time, bytes)`` of every file under ``root``, from the listing only.
+
+    The binary-file source reads a file's bytes only when its ``content``
+    column is used, so this is a parallel directory listing.
+    """
+    df = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+    return df.select(
+        "path",
+        F.regexp_extract("path", r"part_time=([^/]*)/", 1).alias("part_time"),
+        F.col("length").alias("bytes"),
+    )
+
+
 def _strip_scheme(p: str) -> str:
     if p.startswith("file://"):
         return p[len("file://"):]
