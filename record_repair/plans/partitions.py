@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from record_repair.functions.timekeys import expand_keys, key_list, range_plan
@@ -197,3 +197,47 @@ def scan_hour_partitions(spark: SparkSession, root: str, start: str = "2024-03-0
 def scan_day_partitions(spark: SparkSession, root: str, start: str = "2024-03-09",
                         end: str = "2024-03-12") -> DataFrame:
     return _scan(spark, root, select_days, key_list(start, end, "day"))
+
+
+LANDING_CODECS = {"/landing/events": "none", "/landing/events_zip": "zip"}
+
+
+def replay_requests(requests: DataFrame, files: DataFrame, existing: DataFrame) -> DataFrame:
+    """Partitions present after running range requests one after another.
+
+    Each visited key is deleted and then written again iff some selected
+    input file matches it, so the final state of a key depends only on the
+    last request that visited it. That turns the sequential replay into one
+    window per (output_root, key) instead of a loop of jobs: the last visit
+    decides, and keys never visited keep their starting state.
+    """
+    codec_of = F.create_map(*[x for k, v in LANDING_CODECS.items() for x in (F.lit(k), F.lit(v))])
+    visits = request_keys(requests).select(
+        "request_id", "requested_at", "output_root", "part_time", "mode",
+        codec_of[F.col("input_root")].alias("codec"),
+    )
+    # Input keys per codec: exact directory keys for hours, day prefixes for days.
+    hour_in = files.select("codec", "part_time").distinct().withColumn("mode", F.lit("hour"))
+    day_in = (
+        files.where(F.col("part_time").rlike(r"\A[0-9]{8}"))
+        .select("codec", F.substring("part_time", 1, 8).alias("part_time")).distinct()
+        .withColumn("mode", F.lit("day"))
+    )
+    inputs = hour_in.unionByName(day_in).withColumn("_hit", F.lit(True))
+    visits = visits.join(inputs, ["codec", "part_time", "mode"], "left")
+    w = Window.partitionBy("output_root", "part_time").orderBy(F.col("requested_at").desc(), F.col("request_id").desc())
+    last = (
+        visits.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+        .select("output_root", "part_time", F.coalesce("_hit", F.lit(False)).alias("_hit"), "request_id")
+    )
+    start = existing.select("output_root", "part_time").distinct()
+    untouched = start.join(last, ["output_root", "part_time"], "left_anti").withColumn(
+        "written_by", F.lit(None).cast("bigint")
+    )
+    rewritten = last.where(F.col("_hit")).select("output_root", "part_time", F.col("request_id").alias("written_by"))
+    return untouched.unionByName(rewritten)
+
+
+def apply_run_requests(spark: SparkSession, root: str) -> DataFrame:
+    requests = landing.table(spark, root, "run_requests")
+    return replay_requests(requests, landing.landing_files(spark, root), _output_partitions(spark, root))
