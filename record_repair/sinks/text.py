@@ -10,6 +10,7 @@ keys outside the range are never touched.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -121,3 +122,20 @@ def replace_partition_range(
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
             spark.sql(f"DROP TABLE IF EXISTS {table}")
     return written
+
+
+def list_partition_keys(spark: SparkSession, root: str, column: str = "part_time") -> list[str]:
+    """Keys of the ``<column>=<key>`` directories directly under ``root``, empty ones included.
+
+    A directory listing: one entry per partition, never the data.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(root)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{column}="
+    keys = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            keys.append(unquote(name[len(prefix):]))
+    return sorted(keys)

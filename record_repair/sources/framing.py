@@ -25,7 +25,16 @@ RECORD_COLUMNS = ["file_id", "record_no", "n_lines", "raw"]
 
 
 def _local_pass(lines: DataFrame, carry: list[str]) -> DataFrame:
-    """Drop copied lines and add running sums inside each (file, chunk)."""
+    """Drop copied lines and add running sums inside each (file, chunk).
+
+    A line starts a record for start framing when it matches the start
+    pattern, or, when ``lines`` has a boolean ``start_flag`` column, when
+    that flag is set.
+    """
+    if "start_flag" in lines.columns:
+        start_flag = F.coalesce(F.col("start_flag"), F.lit(False))
+    else:
+        start_flag = F.col("line").rlike(RECORD_START_PATTERN)
     w = Window.partitionBy("file_id", "chunk").orderBy("ord")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -41,7 +50,7 @@ def _local_pass(lines: DataFrame, carry: list[str]) -> DataFrame:
         .withColumn("_par", (F.col("_cq") % 2).cast("int"))
         .withColumn("_even_before", F.coalesce(F.sum(1 - F.col("_par")).over(before), F.lit(0)))
         .withColumn("_odd_before", F.coalesce(F.sum("_par").over(before), F.lit(0)))
-        .withColumn("_start", (F.col("line").rlike(RECORD_START_PATTERN)
+        .withColumn("_start", (start_flag
                                & ~((F.col("chunk") == 0) & (F.col("_rn") == 1))).cast("int"))
         .withColumn("_cs", F.sum("_start").over(upto))
         .select("file_id", "chunk", "ord", "line", "_q", "_b", "_bb", "_par",
