@@ -110,6 +110,9 @@ def replace_partition_range(
         )
         previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
         try:
+            # With its partitions in the catalog, an overwrite that leaves a
+            # partition empty drops the partition's directory too.
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
             for key, has_input in empty:
                 spark.sql(

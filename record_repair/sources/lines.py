@@ -29,7 +29,8 @@ def lines_from_table(file_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> D
     extra = [c for c in ("part_time",) if c in file_lines.columns]
     return file_lines.select(
         "file_id",
-        F.floor(F.col("line_no") / F.lit(chunk_lines)).cast("long").alias("chunk"),
+        # Chunk 0 holds the file's first line, which framing relies on.
+        F.floor((F.col("line_no") - 1) / F.lit(chunk_lines)).cast("long").alias("chunk"),
         F.col("line_no").cast("long").alias("ord"),
         "line",
         *extra,
