@@ -79,10 +79,14 @@ def check_ts_not_epoch(events: DataFrame, col: str = "event_ts", prefix: str = E
 def classify_events(events: DataFrame, expected: int = EXPECTED_FIELDS) -> DataFrame:
     """Add ``reject_reason`` (null when kept) and ``customer_issues`` (0 to 2).
 
-    ``events`` holds ``n_fields`` and the eleven event columns. The rules are
-    one projection, so they stay inside whole-stage code generation.
+    ``events`` holds ``n_fields`` and the eleven event columns, and may hold
+    ``complete`` from framing. The rules are one projection, so they stay
+    inside whole-stage code generation.
     """
     ok_width = width_ok(expected)
+    if "complete" in events.columns:
+        # A record cut at the assembly cap cannot be a well-formed event.
+        ok_width = ok_width & F.col("complete")
     reason = (
         F.when(~ok_width, F.lit(INVALID_COLUMN_COUNT))
         .when(~event_type_ok(), F.lit(INVALID_EVENT_TYPE))

@@ -43,7 +43,7 @@ def events(spark: SparkSession, root: str, framing: str = "quotes") -> DataFrame
     """Every record with n_fields, fields, raw and the eleven named columns."""
     p = parsed(spark, root, framing)
     named = [F.coalesce(F.get(F.col("fields"), i), F.lit("")).alias(c) for i, c in enumerate(EVENT_COLUMNS)]
-    return p.select("file_id", "record_no", "part_time", "n_fields", "raw", "n_lines", "fields", *named)
+    return p.select("file_id", "record_no", "part_time", "n_fields", "raw", "n_lines", "complete", "fields", *named)
 
 
 def classified(spark: SparkSession, root: str, framing: str = "quotes") -> DataFrame:

@@ -10,6 +10,12 @@ total is taken in two levels: a running sum inside each chunk (a bounded
 window) plus the sum of all earlier chunks (a small table with one row per
 chunk). Records are then gathered by ``(file_id, record_no)`` and their lines
 sorted back into file order.
+
+One stray quote can make a single record swallow the rest of a large file.
+Gathering such a record would put an unbounded group into one row, so only
+the first ``max_record_bytes`` of a record are assembled; its remaining
+lines are counted (``n_lines``, ``last_byte``) and the record is marked
+incomplete, and :func:`overflow_lines` returns those lines themselves.
 """
 
 from __future__ import annotations
@@ -24,23 +30,30 @@ from record_repair.schema import RECORD_START_PATTERN
 RECORD_COLUMNS = ["file_id", "record_no", "n_lines", "raw"]
 
 
+# Bytes of one record assembled into a row; later lines stay separate rows.
+MAX_RECORD_BYTES = 64 * 1024 * 1024
+
+
 def _local_pass(lines: DataFrame, carry: list[str]) -> DataFrame:
     """Drop copied lines and add running sums inside each (file, chunk).
 
     A line starts a record for start framing when it matches the start
     pattern, or, when ``lines`` has a boolean ``start_flag`` column, when
-    that flag is set.
+    that flag is set. The window is partitioned by the carry columns too
+    (they are constant per file), so the chunk totals below read the very
+    same shuffle instead of sorting the lines a second time.
     """
     if "start_flag" in lines.columns:
         start_flag = F.coalesce(F.col("start_flag"), F.lit(False))
     else:
         start_flag = F.col("line").rlike(RECORD_START_PATTERN)
-    w = Window.partitionBy("file_id", "chunk").orderBy("ord")
+    w = Window.partitionBy("file_id", "chunk", *carry).orderBy("ord")
     before = w.rowsBetween(Window.unboundedPreceding, -1)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     dedup = lines.withColumn("_prev", F.lag("ord").over(w)).where(
         F.col("_prev").isNull() | (F.col("_prev") != F.col("ord"))
     )
+    first_of_file = (F.col("chunk") == 0) & (F.col("_rn") == 1)
     return (
         dedup.withColumn("_q", quote_count(F.col("line")))
         .withColumn("_b", utf8_bytes(F.col("line")) + 1)
@@ -48,77 +61,110 @@ def _local_pass(lines: DataFrame, carry: list[str]) -> DataFrame:
         .withColumn("_bb", F.coalesce(F.sum("_b").over(before), F.lit(0)))
         .withColumn("_rn", F.row_number().over(w))
         .withColumn("_par", (F.col("_cq") % 2).cast("int"))
+        # Parity of the quotes before the line, inside the chunk.
+        .withColumn("_pb", ((F.col("_cq") - F.col("_q")) % 2).cast("int"))
         .withColumn("_even_before", F.coalesce(F.sum(1 - F.col("_par")).over(before), F.lit(0)))
         .withColumn("_odd_before", F.coalesce(F.sum("_par").over(before), F.lit(0)))
-        .withColumn("_start", (start_flag
-                               & ~((F.col("chunk") == 0) & (F.col("_rn") == 1))).cast("int"))
+        .withColumn("_start", (start_flag & ~first_of_file).cast("int"))
         .withColumn("_cs", F.sum("_start").over(upto))
-        .select("file_id", "chunk", "ord", "line", "_q", "_b", "_bb", "_par",
-                "_even_before", "_odd_before", "_start", "_cs", *carry)
+        # Offset of the latest record start so far in the chunk, for each
+        # parity the chunk may begin with, and for start framing.
+        .withColumn("_ls0", F.max(F.when(F.col("_pb") == 0, F.col("_bb"))).over(upto))
+        .withColumn("_ls1", F.max(F.when(F.col("_pb") == 1, F.col("_bb"))).over(upto))
+        .withColumn("_lss", F.max(F.when((F.col("_start") == 1) | first_of_file, F.col("_bb"))).over(upto))
+        .select("file_id", "chunk", "ord", "line", "_q", "_b", "_bb", "_par", "_pb",
+                "_even_before", "_odd_before", "_start", "_cs", "_ls0", "_ls1", "_lss", *carry)
     )
 
 
-def _chunk_offsets(local: DataFrame) -> DataFrame:
+def _chunk_offsets(local: DataFrame, carry: list[str]) -> DataFrame:
     """One row per chunk with the totals of all earlier chunks of its file."""
-    wc = Window.partitionBy("file_id").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    chunks = local.groupBy("file_id", "chunk").agg(
+    wc = Window.partitionBy("file_id", *carry).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = local.groupBy("file_id", "chunk", *carry).agg(
         F.sum("_q").alias("_Q"),
         F.sum(1 - F.col("_par")).alias("_E0"),
         F.sum("_par").alias("_E1"),
         F.sum("_b").alias("_B"),
         F.sum("_start").alias("_S"),
+        F.max(F.when(F.col("_pb") == 0, F.col("_bb"))).alias("_LS0"),
+        F.max(F.when(F.col("_pb") == 1, F.col("_bb"))).alias("_LS1"),
+        F.max(F.when(F.col("_start") == 1, F.col("_bb"))).alias("_LSS"),
+        F.min("chunk").alias("_c"),
     )
-    return (
+    with_p = (
         chunks.withColumn("_P", (F.coalesce(F.sum("_Q").over(wc), F.lit(0)) % 2).cast("int"))
         .withColumn("_E", F.when(F.col("_P") == 0, F.col("_E0")).otherwise(F.col("_E1")))
         .withColumn("_ends_before", F.coalesce(F.sum("_E").over(wc), F.lit(0)))
         .withColumn("_bytes_before", F.coalesce(F.sum("_B").over(wc), F.lit(0)))
         .withColumn("_starts_before", F.coalesce(F.sum("_S").over(wc), F.lit(0)))
-        .select("file_id", "chunk", "_P", "_ends_before", "_bytes_before", "_starts_before")
+    )
+    # Absolute offset of the last record start in each chunk, then the
+    # latest such offset over all earlier chunks.
+    last_q = F.col("_bytes_before") + F.when(F.col("_P") == 0, F.col("_LS0")).otherwise(F.col("_LS1"))
+    last_s = F.col("_bytes_before") + F.when(F.col("_c") == 0, F.coalesce(F.col("_LSS"), F.lit(0))).otherwise(F.col("_LSS"))
+    return (
+        with_p.withColumn("_lq", last_q).withColumn("_lsx", last_s)
+        .withColumn("_start_q", F.max("_lq").over(wc))
+        .withColumn("_start_s", F.max("_lsx").over(wc))
+        .select("file_id", "chunk", *carry, "_P", "_ends_before", "_bytes_before", "_starts_before",
+                "_start_q", "_start_s")
     )
 
 
 def numbered_lines(lines: DataFrame, framing: str = "quotes", carry: tuple[str, ...] = ()) -> DataFrame:
     """Every line with the number of the record it belongs to.
 
-    Adds ``record_no`` (from 1 in file order) and ``byte_start``, the offset
-    of the line's first byte in its file.
+    Adds ``record_no`` (from 1 in file order), ``byte_start`` (the offset of
+    the line's first byte in its file) and ``record_offset`` (bytes from the
+    start of its record to the line).
     """
     carry = [c for c in carry if c in lines.columns]
     local = _local_pass(lines, carry)
-    offsets = _chunk_offsets(local)
-    joined = local.join(offsets, ["file_id", "chunk"])
+    offsets = _chunk_offsets(local, carry)
+    joined = local.join(offsets, ["file_id", "chunk", *carry])
+    before = F.col("_bytes_before")
     if framing == "quotes":
         local_ends = F.when(F.col("_P") == 0, F.col("_even_before")).otherwise(F.col("_odd_before"))
         record_no = F.col("_ends_before") + local_ends + 1
+        in_chunk = F.when(F.col("_P") == 0, F.col("_ls0")).otherwise(F.col("_ls1"))
+        record_start = F.coalesce(before + in_chunk, F.col("_start_q"))
     elif framing == "start":
         record_no = F.col("_starts_before") + F.col("_cs") + 1
+        record_start = F.coalesce(before + F.col("_lss"), F.col("_start_s"))
     else:
         raise ValueError(f"unknown framing {framing!r}; use 'quotes' or 'start'")
+    byte_start = before + F.col("_bb")
     return joined.select(
         "file_id", "chunk", "ord", "line",
         record_no.cast("long").alias("record_no"),
-        (F.col("_bytes_before") + F.col("_bb")).cast("long").alias("byte_start"),
+        byte_start.cast("long").alias("byte_start"),
         (F.col("_b") - 1).cast("long").alias("line_bytes"),
+        (byte_start - F.coalesce(record_start, F.lit(0))).cast("long").alias("record_offset"),
         *carry,
     )
 
 
-def frame_records(lines: DataFrame, framing: str = "quotes", carry: tuple[str, ...] = ("part_time",)) -> DataFrame:
+def frame_records(lines: DataFrame, framing: str = "quotes", carry: tuple[str, ...] = ("part_time",),
+                  max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
     """Logical records of the files in ``lines``.
 
     Columns: file_id, record_no, n_lines, raw, plus first_ord (the position of
     the record's first line), first_byte and last_byte (offset of the LF that
-    ends its last line) and any ``carry`` columns, which must be constant per
-    file. ``raw`` is the record's lines joined by LF without one final CR.
+    ends its last line), ``complete`` (false when lines past
+    ``max_record_bytes`` were left out of ``raw``) and any ``carry`` columns,
+    which must be constant per file. ``raw`` is the record's lines joined by
+    LF without one final CR.
     """
     numbered = numbered_lines(lines, framing, carry)
     carry = [c for c in carry if c in numbered.columns]
+    inside = F.col("record_offset") < max_record_bytes
     grouped = numbered.groupBy("file_id", "record_no").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.sort_array(F.collect_list(F.struct("chunk", "ord", "line"))).alias("_parts"),
+        # collect_list skips nulls, so lines past the cap never enter the row.
+        F.sort_array(F.collect_list(F.when(inside, F.struct("chunk", "ord", "line")))).alias("_parts"),
         F.min("byte_start").alias("first_byte"),
         F.max(F.col("byte_start") + F.col("line_bytes")).alias("last_byte"),
+        F.bool_and(inside).alias("complete"),
         *[F.first(c).alias(c) for c in carry],
     )
     raw = strip_final_cr(F.array_join(F.transform("_parts", lambda p: p["line"]), "\n"))
@@ -130,5 +176,13 @@ def frame_records(lines: DataFrame, framing: str = "quotes", carry: tuple[str, .
         F.col("_parts")[0]["ord"].alias("first_ord"),
         "first_byte",
         "last_byte",
+        "complete",
         *carry,
     )
+
+
+def overflow_lines(lines: DataFrame, framing: str = "quotes", carry: tuple[str, ...] = ("part_time",),
+                   max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+    """The lines that :func:`frame_records` leaves out of over-long records."""
+    numbered = numbered_lines(lines, framing, carry)
+    return numbered.where(F.col("record_offset") >= max_record_bytes)

@@ -111,3 +111,23 @@ def test_start_flag_column_overrides_pattern(spark):
     )
     got = frame_records(lines, "start").groupBy("file_id").count().collect()
     assert {r.file_id: r["count"] for r in got} == {fid: 1 for fid in FILES}
+
+
+@pytest.mark.parametrize("chunk_lines", [1, 2, 4096])
+def test_record_cap_keeps_every_line(spark, chunk_lines):
+    from record_repair.sources.framing import overflow_lines
+
+    # File 3 holds a stray quote: its first record runs to the end of the file.
+    lines = lines_from_table(_table(spark, repeat_rows=False), chunk_lines=chunk_lines)
+    cap = 12
+    recs = {(r.file_id, r.record_no): r for r in frame_records(lines, "quotes", max_record_bytes=cap).collect()}
+    over = overflow_lines(lines, "quotes", max_record_bytes=cap).collect()
+    stray = recs[(3, 1)]
+    assert stray.n_lines == 3 and not stray.complete
+    assert stray.raw == FILES[3][0] + "\n" + FILES[3][1]
+    assert [r.line for r in over if r.file_id == 3] == [FILES[3][2]]
+    # Assembled lines plus overflow lines are all lines, each once.
+    assembled = sum(len(r.raw.split("\n")) for r in recs.values())
+    assert assembled + len(over) == sum(len(v) for v in FILES.values())
+    uncapped = frame_records(lines, "quotes").collect()
+    assert all(r.complete for r in uncapped)
