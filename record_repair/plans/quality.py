@@ -113,7 +113,8 @@ def header_and_junk_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def record_size_histogram(spark: SparkSession, root: str) -> DataFrame:
     r = landing.records(spark, root).withColumn("_bytes", utf8_bytes(F.col("raw")))
-    bucket = F.floor(F.log2(F.col("_bytes") + 1)).cast("int")
+    # floor(log2(bytes + 1)) in integer arithmetic: the bit length minus one.
+    bucket = (F.length(F.bin(F.col("_bytes") + 1)) - 1).cast("int")
     return r.groupBy(bucket.alias("bucket")).agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("n_lines") > 1).alias("multi_line"),
@@ -144,7 +145,9 @@ def late_events_by_lag(spark: SparkSession, root: str) -> DataFrame:
     k = k.withColumn("_ts", readable_timestamp(F.col("event_ts")))
     k = k.where(F.col("_dir").isNotNull() & F.col("_ts").isNotNull())
     ev_hour = F.date_trunc("hour", F.col("_ts"))
-    lag = F.floor((F.unix_timestamp(F.col("_dir").cast("timestamp")) - F.unix_timestamp(ev_hour.cast("timestamp"))) / 3600)
+    # Both sides are wall-clock UTC hours without a zone, so the difference
+    # is exact whatever the session time zone.
+    lag = F.timestamp_diff("HOUR", ev_hour, F.col("_dir"))
     bucket = (
         F.when(lag < 0, "future").when(lag == 0, "0").when(lag == 1, "1")
         .when(lag <= 5, "2-5").when(lag <= 23, "6-23").otherwise("24+")
@@ -196,3 +199,46 @@ SELECT CAST(count(*) AS BIGINT) AS records_in,
   CAST(count(*) FILTER (WHERE reject_reason = 'INVALID_TS') AS BIGINT) AS invalid_ts
 FROM classified
 """
+
+# The six counters as a DuckDB select list over the classified records.
+COUNTERS_SELECT_SQL = """
+  CAST(count(*) AS BIGINT) AS records_in,
+  CAST(count(*) FILTER (WHERE reject_reason IS NULL) AS BIGINT) AS number_lines,
+  CAST(count(*) FILTER (WHERE reject_reason IS NULL AND event_property = '') AS BIGINT) AS records_with_empty_props,
+  CAST(count(*) FILTER (WHERE reject_reason = 'INVALID_COLUMN_COUNT') AS BIGINT) AS invalid_column_count,
+  CAST(coalesce(sum(customer_issues), 0) AS BIGINT) AS invalid_customer_id,
+  CAST(count(*) FILTER (WHERE reject_reason = 'INVALID_EVENT_TYPE') AS BIGINT) AS invalid_event_type,
+  CAST(count(*) FILTER (WHERE reject_reason = 'INVALID_TS') AS BIGINT) AS invalid_ts
+"""
+
+# Reference SQL (DuckDB): counters per day key of directories starting with 8 digits.
+QUALITY_COUNTERS_BY_PARTITION_SQL = landing.RECORDS_SQL + f"""
+SELECT substr(part_time, 1, 8) AS part_time, {COUNTERS_SELECT_SQL}
+FROM classified WHERE regexp_matches(part_time, '^[0-9]{{8}}') GROUP BY 1
+"""
+
+# Reference SQL (DuckDB): counters per exact 10-digit hour directory.
+QUALITY_COUNTERS_BY_HOUR_SQL = landing.RECORDS_SQL + f"""
+SELECT part_time, {COUNTERS_SELECT_SQL}
+FROM classified WHERE regexp_full_match(part_time, '[0-9]{{10}}') GROUP BY 1
+"""
+
+# Reference SQL (DuckDB): record widths per feed.
+FIELD_WIDTH_PROFILE_SQL = landing.RECORDS_SQL + """
+SELECT lf.feed, p.n_fields, CAST(count(*) AS BIGINT) AS records, CAST(count(DISTINCT p.file_id) AS BIGINT) AS files
+FROM parsed p JOIN landing_files lf ON p.file_id = lf.file_id GROUP BY 1, 2
+"""
+
+# Reference SQL (DuckDB): kept events per day and event type.
+EVENT_TYPE_DAILY_COUNTS_SQL = landing.RECORDS_SQL + """
+SELECT substr(part_time, 1, 8) AS day, CAST(event_type_id AS INTEGER) AS event_type,
+       CAST(count(*) AS BIGINT) AS events
+FROM classified WHERE reject_reason IS NULL AND regexp_matches(part_time, '^[0-9]{8}') GROUP BY 1, 2
+"""
+
+# Reference SQL (DuckDB): record sizes by power-of-two bucket.
+RECORD_SIZE_HISTOGRAM_SQL = landing.RECORDS_SQL + """
+SELECT CAST(length(bin(strlen(raw) + 1)) - 1 AS INTEGER) AS bucket, CAST(count(*) AS BIGINT) AS records,
+       CAST(count(*) FILTER (WHERE n_lines > 1) AS BIGINT) AS multi_line, CAST(max(strlen(raw)) AS BIGINT) AS max_bytes
+FROM records GROUP BY 1
+"""

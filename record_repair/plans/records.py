@@ -119,3 +119,17 @@ def reject_samples_per_reason(spark: SparkSession, root: str, k: int = 5) -> Dat
         .where(F.col("rank") <= k)
         .select("reject_reason", "feed", F.col("rank").cast("int"), "file_id", "record_no", "raw")
     )
+
+
+# Reference SQL (DuckDB) for the recovered records, their fields and classes.
+READ_RECORDS_SPLIT_SAFE_SQL = landing.RECORDS_SQL + """
+SELECT file_id, record_no, n_lines, raw FROM records
+"""
+
+PARSE_RECORDS_SQL = landing.RECORDS_SQL + """
+SELECT file_id, record_no, n_fields, fields FROM parsed
+"""
+
+CLASSIFY_EVENTS_SQL = landing.RECORDS_SQL + """
+SELECT file_id, record_no, part_time, reject_reason, customer_issues FROM classified
+"""

@@ -3,17 +3,41 @@
 import duckdb
 import pytest
 
-from record_repair.plans import quality
+from record_repair.plans import partitions, quality, records
 
-TABLES = ["landing_files", "file_lines"]
+CASES = {
+    "quality_counters": (quality.quality_counters, quality.QUALITY_COUNTERS_SQL),
+    "quality_counters_by_partition": (quality.quality_counters_by_partition, quality.QUALITY_COUNTERS_BY_PARTITION_SQL),
+    "quality_counters_by_hour": (quality.quality_counters_by_hour, quality.QUALITY_COUNTERS_BY_HOUR_SQL),
+    "field_width_profile": (quality.field_width_profile, quality.FIELD_WIDTH_PROFILE_SQL),
+    "event_type_daily_counts": (quality.event_type_daily_counts, quality.EVENT_TYPE_DAILY_COUNTS_SQL),
+    "record_size_histogram": (quality.record_size_histogram, quality.RECORD_SIZE_HISTOGRAM_SQL),
+    "read_records_split_safe": (records.read_records_split_safe, records.READ_RECORDS_SPLIT_SAFE_SQL),
+    "parse_records": (records.parse_records, records.PARSE_RECORDS_SQL),
+    "classify_events": (records.classify_events, records.CLASSIFY_EVENTS_SQL),
+    "missing_partitions": (partitions.missing_partitions, partitions.MISSING_PARTITIONS_SQL),
+    "invalid_partition_dirs": (partitions.invalid_partition_dirs, partitions.INVALID_PARTITION_DIRS_SQL),
+}
 
 
-@pytest.mark.parametrize("sub", ["sf0.01", "../odd"])
-def test_quality_counters_match_sql(spark, data_dir, sub):
-    root = f"{data_dir}/{sub}" if not sub.startswith("..") else f"{data_dir}/{sub[3:]}"
+def _duck(root):
     con = duckdb.connect()
-    for t in TABLES:
+    for t in ("landing_files", "file_lines"):
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
-    expected = con.execute(quality.QUALITY_COUNTERS_SQL).fetchall()[0]
-    got = quality.quality_counters(spark, root).collect()[0]
-    assert tuple(got) == tuple(expected)
+    return con
+
+
+def _norm(rows):
+    return sorted((tuple(tuple(v) if isinstance(v, list) else v for v in r) for r in rows), key=repr)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_query_matches_sql(spark, data_dir, name, folder):
+    fn, sql = CASES[name]
+    root = f"{data_dir}/{folder}"
+    expected = _duck(root).execute(sql).fetchall()
+    df = fn(spark, root)
+    got = [tuple(r) for r in df.collect()]
+    assert len(got) == len(expected)
+    assert _norm(got) == _norm(expected)
