@@ -55,6 +55,17 @@ def split_csv_fields(raw_col: str) -> Column:
     return F.expr(_SPLIT_FIELDS_SQL.format(raw=f"`{raw_col}`"))
 
 
+def unquote_fields_of(fields: Column) -> Column:
+    """:func:`unquote_fields` for a column expression."""
+    return F.transform(
+        fields,
+        lambda f: F.when(
+            (F.char_length(f) >= 2) & f.startswith('"') & f.endswith('"'),
+            F.replace(f.substr(F.lit(2), F.char_length(f) - 2), F.lit('""'), F.lit('"')),
+        ).otherwise(f),
+    )
+
+
 def unquote_fields(fields_col: str) -> Column:
     """Strip one pair of enclosing quotes and undouble inner quotes.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from record_repair.functions.text import split_csv_fields, unquote_fields
+from record_repair.functions.text import split_csv_fields, unquote_fields_of
 from record_repair.schema import EVENT_COLUMNS
 
 
@@ -16,8 +16,11 @@ def parse_records(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     ``raw``; a field enclosed in quotes loses them and its doubled quotes are
     undoubled. ``keep`` names extra input columns to carry along.
     """
-    parsed = records.withColumn("_f", split_csv_fields("raw"))
-    parsed = parsed.withColumn("fields", unquote_fields("_f")).drop("_f")
+    fields = unquote_fields_of(split_csv_fields("raw"))
+    # The fields come out of a one-row generator: filters on the width or on
+    # a field cannot be pushed below it, which would inline the split into
+    # every predicate and run it several times per record.
+    parsed = records.select("*", F.inline(F.array(F.struct(fields.alias("fields")))))
     return parsed.withColumn("n_fields", F.size("fields").cast("int"))
 
 
