@@ -9,34 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Split a record into fields at commas that follow an even number of quotes.
-# The record is cut at every quote; even pieces lie outside quotes, so only
-# their commas separate fields. The fold carries (finished fields, open field).
-_SPLIT_FIELDS_SQL = """
-CASE WHEN instr({raw}, '"') = 0 THEN split({raw}, ',', -1)
-ELSE (
-  aggregate(
-    transform(split({raw}, '"', -1), (p, i) -> named_struct('p', p, 'i', i)),
-    named_struct('done', CAST(array() AS array<string>), 'cur', ''),
-    (acc, x) -> CASE
-      WHEN x.i % 2 = 1 THEN named_struct('done', acc.done, 'cur', concat(acc.cur, '"', x.p))
-      ELSE (
-        CASE WHEN instr(x.p, ',') = 0
-          THEN named_struct('done', acc.done,
-                            'cur', concat(acc.cur, IF(x.i = 0, '', '"'), x.p))
-          ELSE named_struct(
-            'done', concat(acc.done,
-                           array(concat(acc.cur, IF(x.i = 0, '', '"'),
-                                        substring_index(x.p, ',', 1))),
-                           slice(split(x.p, ',', -1), 2,
-                                 size(split(x.p, ',', -1)) - 2)),
-            'cur', substring_index(x.p, ',', -1))
-        END)
-    END,
-    acc -> concat(acc.done, array(acc.cur))
-  ))
-END
-"""
+# One field per match: after a comma, a run of characters that are neither
+# comma nor quote, or a quoted span from one quote to the next (or to the end
+# of the record when no quote closes it). Quotes pair up left to right, so a
+# comma separates fields exactly when an even number of quotes precede it.
+# Possessive quantifiers keep the match linear and free of deep recursion.
+FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+(?:"|\z))*+)'
 
 _UNQUOTE_SQL = """
 transform({fields}, f -> CASE
@@ -50,9 +28,10 @@ def split_csv_fields(raw_col: str) -> Column:
     """Raw field texts of a record, quotes still in place.
 
     A comma separates fields when an even number of quotes precede it.
-    ``''`` gives one empty field.
+    ``''`` gives one empty field. The record gets a leading comma so that
+    every field, the first included, is one non-empty match.
     """
-    return F.expr(_SPLIT_FIELDS_SQL.format(raw=f"`{raw_col}`"))
+    return F.regexp_extract_all(F.concat(F.lit(","), F.col(raw_col)), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote_fields_of(fields: Column) -> Column:
