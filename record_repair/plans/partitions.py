@@ -132,7 +132,6 @@ def late_file_arrivals(spark: SparkSession, root: str) -> DataFrame:
     f = landing.landing_files(spark, root)
     pt = F.col("part_time")
     grain = F.when(valid_hour(pt), "hour").when(valid_day(pt), "day")
-    start = F.when(valid_hour(pt), F.to_timestamp(pt, "yyyyMMddHH")).otherwise(F.to_timestamp(pt, "yyyyMMdd"))
     f = f.withColumn("grain", grain).where(F.col("grain").isNotNull())
     # Directory keys are UTC; compare as epoch seconds so the session zone does not matter.
     key_ntz = F.when(F.col("grain") == "hour", F.try_to_timestamp(pt, F.lit("yyyyMMddHH"))).otherwise(

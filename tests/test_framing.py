@@ -131,3 +131,27 @@ def test_record_cap_keeps_every_line(spark, chunk_lines):
     assert assembled + len(over) == sum(len(v) for v in FILES.values())
     uncapped = frame_records(lines, "quotes").collect()
     assert all(r.complete for r in uncapped)
+
+
+def test_spark_multiline_reader_agrees_with_framing(spark, scratch):
+    from record_repair.jobs import events_from_records
+    from record_repair.schema import EVENT_COLUMNS
+    from record_repair.sources.csv import read_multiline_csv
+
+    # Made-up events: a quoted property with a line break and doubled quotes,
+    # an empty field, and one record that is one field short.
+    recs = [
+        '1,c1,5,2024-03-01 10:00:00,v,"{""sid"":""s1""}\nmore",k,j,p,c,9',
+        '2,,6,2024-03-01 11:00:00,v,,k,j,p,c,"1,5"',
+        '3,c3,7,2024-03-01 12:00:00,v,p,k,j,p,c',
+    ]
+    root = os.path.join(scratch, "csv")
+    os.makedirs(root)
+    with open(os.path.join(root, "a.csv"), "w", newline="") as fh:
+        fh.write("".join(r + "\n" for r in recs))
+    got = read_multiline_csv(spark, root).orderBy("customer_id_type_id").collect()
+    assert [r.width_ok for r in got] == [True, True, False]
+    framed = events_from_records(frame_records(read_text_lines(spark, root), "quotes"))
+    want = {r.customer_id_type_id: r for r in framed.collect()}
+    for r in got[:2]:
+        assert [r[c] for c in EVENT_COLUMNS] == [want[r.customer_id_type_id][c] for c in EVENT_COLUMNS]
