@@ -66,8 +66,8 @@ def bound_events(spark: SparkSession, root: str) -> DataFrame:
     return bind_event_columns(p.select("file_id", "record_no", "fields")).drop("n_fields")
 
 
-# Reference SQL (DuckDB) for the shared stages, as common table expressions
-# over the landing tables registered as views. Queries' own reference SQL
+# Check SQL (DuckDB) for the shared stages, as common table expressions
+# over the landing tables registered as views. Queries' own check SQL
 # appends a final SELECT to these.
 RECORDS_SQL = r"""
 WITH l AS (

@@ -242,14 +242,14 @@ def apply_run_requests(spark: SparkSession, root: str) -> DataFrame:
     return replay_requests(requests, landing.landing_files(spark, root), _output_partitions(spark, root))
 
 
-# Reference SQL (DuckDB): hours of March 2024 without a plain input directory.
+# Check SQL (DuckDB): hours of March 2024 without a plain input directory.
 MISSING_PARTITIONS_SQL = """
 SELECT strftime(h, '%Y%m%d%H') AS part_time
 FROM generate_series(TIMESTAMP '2024-03-01 00:00:00', TIMESTAMP '2024-03-30 23:00:00', INTERVAL 1 HOUR) t(h)
 WHERE strftime(h, '%Y%m%d%H') NOT IN (SELECT part_time FROM landing_files WHERE codec = 'none')
 """
 
-# Reference SQL (DuckDB): files whose directory key is neither a real hour nor a real day.
+# Check SQL (DuckDB): files whose directory key is neither a real hour nor a real day.
 INVALID_PARTITION_DIRS_SQL = """
 SELECT file_id, part_time, feed, codec FROM landing_files
 WHERE NOT coalesce(regexp_full_match(part_time, '[0-9]{10}') AND try_strptime(part_time, '%Y%m%d%H') IS NOT NULL, false)

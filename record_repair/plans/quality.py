@@ -188,7 +188,7 @@ def duplicate_records(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("extra", F.col("kept") - F.col("distinct"))
 
 
-# Reference SQL (DuckDB) for the counters of a run.
+# Check SQL (DuckDB) for the counters of a run.
 QUALITY_COUNTERS_SQL = landing.RECORDS_SQL + """
 SELECT CAST(count(*) AS BIGINT) AS records_in,
   CAST(count(*) FILTER (WHERE reject_reason IS NULL) AS BIGINT) AS number_lines,
@@ -211,32 +211,32 @@ COUNTERS_SELECT_SQL = """
   CAST(count(*) FILTER (WHERE reject_reason = 'INVALID_TS') AS BIGINT) AS invalid_ts
 """
 
-# Reference SQL (DuckDB): counters per day key of directories starting with 8 digits.
+# Check SQL (DuckDB): counters per day key of directories starting with 8 digits.
 QUALITY_COUNTERS_BY_PARTITION_SQL = landing.RECORDS_SQL + f"""
 SELECT substr(part_time, 1, 8) AS part_time, {COUNTERS_SELECT_SQL}
 FROM classified WHERE regexp_matches(part_time, '^[0-9]{{8}}') GROUP BY 1
 """
 
-# Reference SQL (DuckDB): counters per exact 10-digit hour directory.
+# Check SQL (DuckDB): counters per exact 10-digit hour directory.
 QUALITY_COUNTERS_BY_HOUR_SQL = landing.RECORDS_SQL + f"""
 SELECT part_time, {COUNTERS_SELECT_SQL}
 FROM classified WHERE regexp_full_match(part_time, '[0-9]{{10}}') GROUP BY 1
 """
 
-# Reference SQL (DuckDB): record widths per feed.
+# Check SQL (DuckDB): record widths per feed.
 FIELD_WIDTH_PROFILE_SQL = landing.RECORDS_SQL + """
 SELECT lf.feed, p.n_fields, CAST(count(*) AS BIGINT) AS records, CAST(count(DISTINCT p.file_id) AS BIGINT) AS files
 FROM parsed p JOIN landing_files lf ON p.file_id = lf.file_id GROUP BY 1, 2
 """
 
-# Reference SQL (DuckDB): kept events per day and event type.
+# Check SQL (DuckDB): kept events per day and event type.
 EVENT_TYPE_DAILY_COUNTS_SQL = landing.RECORDS_SQL + """
 SELECT substr(part_time, 1, 8) AS day, CAST(event_type_id AS INTEGER) AS event_type,
        CAST(count(*) AS BIGINT) AS events
 FROM classified WHERE reject_reason IS NULL AND regexp_matches(part_time, '^[0-9]{8}') GROUP BY 1, 2
 """
 
-# Reference SQL (DuckDB): record sizes by power-of-two bucket.
+# Check SQL (DuckDB): record sizes by power-of-two bucket.
 RECORD_SIZE_HISTOGRAM_SQL = landing.RECORDS_SQL + """
 SELECT CAST(length(bin(strlen(raw) + 1)) - 1 AS INTEGER) AS bucket, CAST(count(*) AS BIGINT) AS records,
        CAST(count(*) FILTER (WHERE n_lines > 1) AS BIGINT) AS multi_line, CAST(max(strlen(raw)) AS BIGINT) AS max_bytes

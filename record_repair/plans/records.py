@@ -121,7 +121,7 @@ def reject_samples_per_reason(spark: SparkSession, root: str, k: int = 5) -> Dat
     )
 
 
-# Reference SQL (DuckDB) for the recovered records, their fields and classes.
+# Check SQL (DuckDB) for the recovered records, their fields and classes.
 READ_RECORDS_SPLIT_SAFE_SQL = landing.RECORDS_SQL + """
 SELECT file_id, record_no, n_lines, raw FROM records
 """
