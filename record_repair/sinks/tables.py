@@ -13,13 +13,13 @@ QUARANTINE_COLUMNS = ["file_id", "record_no", "part_time", "n_fields", "reject_r
 def write_quarantine(rejects: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Rejected records as parquet under ``reject_reason=<reason>`` directories.
 
-    There are only three reasons, so rows are clustered by reason and
-    spread by record identity before the write: every task writes one
-    reason, and a reason holding most rejects is still split over tasks.
+    There are only three reasons, so rows are rebalanced by reason before
+    the write: each task writes one reason, and adaptive execution splits a
+    reason holding most rejects over several tasks.
     """
     (
         rejects.select(*QUARANTINE_COLUMNS)
-        .repartition("reject_reason", "file_id")
+        .hint("rebalance", "reject_reason")
         .write.mode(mode)
         .partitionBy("reject_reason")
         .parquet(path)

@@ -52,13 +52,15 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 def write_partitioned_lines(lines: DataFrame, root: str, codec: str | None) -> None:
     """Replace the ``part_time`` keys present in ``lines`` under ``root``.
 
-    Rows are clustered by key before the write so that each key lands in
-    one task and produces few files; other keys under ``root`` stay as
+    Rows are rebalanced by key before the write: each key goes to few
+    tasks, so it gets few files, while adaptive execution splits a key that
+    is much larger than the others (one hour can hold a tenth of all lines)
+    over several tasks instead of one. Other keys under ``root`` stay as
     they are (dynamic partition overwrite).
     """
     (
         lines.select("line", "part_time")
-        .repartition("part_time")
+        .hint("rebalance", "part_time")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("compression", resolve_codec(codec))

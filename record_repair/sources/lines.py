@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Lines per chunk when lines come from a table with line numbers. It bounds
-# the rows of one window partition; the chunk table has lines/CHUNK_LINES rows.
-CHUNK_LINES = 4096
+# the rows of one window partition (a few MB of text); the chunk table has
+# lines/CHUNK_LINES rows, and a file's chunks are ordered in one task.
+CHUNK_LINES = 32768
 
 
 def lines_from_table(file_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
