@@ -158,3 +158,28 @@ def record_start_model(spark: SparkSession, root: str, holdout: float = 0.3, see
 def frame_with_start_model(lines: DataFrame, model: DataFrame) -> DataFrame:
     """Records of ``lines`` framed at the starts the model predicts."""
     return frame_records(apply_start_model(lines, model), "start", carry=("part_time",))
+
+
+def learned_framing_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records of the files whose quotes do not balance, framed by a start
+    model fitted on all balanced files.
+
+    Quote framing would merge everything after a stray quote into one
+    record; the learned starts cut such a file where its lines look like
+    record starts in well-formed files.
+    """
+    lines = lines_from_table(landing.file_lines(spark, root))
+    truth = numbered_lines(lines, "quotes")
+    per_file = truth.groupBy("file_id").agg(F.sum(quote_count(F.col("line"))).alias("_q"))
+    balanced = per_file.where(F.col("_q") % 2 == 0).select("file_id")
+    unbalanced = per_file.where(F.col("_q") % 2 == 1).select("file_id")
+    first = truth.groupBy("file_id", "record_no").agg(F.min("ord").alias("ord")).withColumn("is_start", F.lit(True))
+    labelled = (
+        truth.join(balanced, "file_id", "left_semi")
+        .join(first.drop("record_no"), ["file_id", "ord"], "left")
+        .withColumn("is_start", F.coalesce("is_start", F.lit(False)))
+    )
+    model = fit_start_model(line_features(labelled))
+    odd_lines = lines.join(unbalanced, "file_id", "left_semi")
+    framed = frame_with_start_model(odd_lines, model)
+    return framed.select("file_id", "record_no", "n_lines", "raw")
