@@ -1,6 +1,5 @@
 """Key ranges as Spark expressions against the plain Python stepping."""
 
-from pyspark.sql import functions as F
 
 from record_repair.functions.timekeys import key_list
 from record_repair.plans.partitions import request_keys, dispatch
