@@ -88,7 +88,7 @@ def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
         .where(F.col("_same") == F.col("_lines"))
     )
     out = matched.join(cand.select("file_id", "part_time", "arrived_at", "_first_at"), "file_id")
-    delay = F.unix_timestamp("arrived_at") - F.unix_timestamp("_first_at")
+    delay = F.timestamp_diff("SECOND", F.col("_first_at"), F.col("arrived_at"))
     return out.select("file_id", "original_id", "part_time", delay.cast("long").alias("delay_seconds"))
 
 
@@ -147,3 +147,35 @@ def reconcile_declared_counts(spark: SparkSession, root: str) -> DataFrame:
         "file_id", "feed", "declared_records", "recovered",
         (F.col("recovered") - F.col("declared_records")).alias("diff"),
     )
+
+
+_PLAIN_LINES_SQL = """
+WITH l AS (
+  SELECT DISTINCT fl.file_id, fl.line_no, fl.line, fl.part_time
+  FROM file_lines fl SEMI JOIN landing_files lf ON fl.file_id = lf.file_id AND lf.codec = 'none')
+"""
+
+# Check SQL (DuckDB): files with an odd number of quotes and their open tail.
+UNBALANCED_QUOTE_FILES_SQL = _PLAIN_LINES_SQL + """,
+c AS (SELECT *, sum(length(line) - length(replace(line, '"', ''))) OVER (
+        PARTITION BY file_id ORDER BY line_no ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cq
+      FROM l),
+t AS (SELECT file_id, any_value(part_time) AS part_time, max(cq) AS total, max(line_no) AS last_line,
+             coalesce(max(line_no) FILTER (WHERE cq % 2 = 0), 0) AS last_even
+      FROM c GROUP BY file_id)
+SELECT file_id, part_time, CAST(last_even + 1 AS BIGINT) AS first_open_line,
+       CAST(last_line - last_even AS BIGINT) AS tail_lines
+FROM t WHERE total % 2 = 1
+"""
+
+# Check SQL (DuckDB): files identical line for line to an earlier file. The
+# whole text of a file (its lines joined by LF, which no line holds) and
+# its line count identify its content exactly.
+REDELIVERED_FILES_SQL = _PLAIN_LINES_SQL + """,
+c AS (SELECT file_id, count(*) AS lines, string_agg(line, chr(10) ORDER BY line_no) AS body FROM l GROUP BY file_id),
+f AS (SELECT c.*, lf.arrived_at, lf.part_time FROM c JOIN landing_files lf ON lf.file_id = c.file_id),
+o AS (SELECT *, first_value(file_id) OVER w AS original_id, first_value(arrived_at) OVER w AS original_at
+      FROM f WINDOW w AS (PARTITION BY lines, body ORDER BY arrived_at, file_id))
+SELECT file_id, original_id, part_time, CAST(date_diff('second', original_at, arrived_at) AS BIGINT) AS delay_seconds
+FROM o WHERE file_id <> original_id
+"""

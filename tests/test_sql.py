@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from record_repair.plans import partitions, quality, records
+from record_repair.plans import files, partitions, quality, records
 
 CASES = {
     "quality_counters": (quality.quality_counters, quality.QUALITY_COUNTERS_SQL),
@@ -41,3 +41,20 @@ def test_query_matches_sql(spark, data_dir, name, folder):
     got = [tuple(r) for r in df.collect()]
     assert len(got) == len(expected)
     assert _norm(got) == _norm(expected)
+
+
+FILE_CASES = {
+    "unbalanced_quote_files": (files.unbalanced_quote_files, files.UNBALANCED_QUOTE_FILES_SQL),
+    "redelivered_files": (files.redelivered_files, files.REDELIVERED_FILES_SQL),
+}
+
+
+@pytest.mark.parametrize("name", sorted(FILE_CASES))
+def test_file_reports_match_sql(spark, data_dir, name):
+    # sf0.1 is the smallest scale whose tables hold such files.
+    fn, sql = FILE_CASES[name]
+    root = f"{data_dir}/sf0.1"
+    expected = _duck(root).execute(sql).fetchall()
+    got = [tuple(r) for r in fn(spark, root).collect()]
+    assert len(expected) > 0
+    assert _norm(got) == _norm(expected)
