@@ -161,12 +161,30 @@ def backfill_event_files(
 ) -> RangeResult:
     """Range mode over a landing root with ``part_time=<key>`` directories."""
     _check_paths(spark, src, dst)
-    grain = "hour" if grain == "hour" else "day"
     files = list_files(spark, src)
+    lines = range_lines(spark, src, files, start, end, grain)
+    return backfill(spark, lines, files, dst, start, end, grain, codec, framing, dialect)
+
+
+def range_lines(spark: SparkSession, src: str, files: DataFrame, start: str, end: str, grain: str) -> DataFrame:
+    """Lines of the input directories a range visits, and of no other.
+
+    ``files`` is the listing of ``src`` (:func:`list_files`); only the
+    directory names of the range reach the driver, a few per visited key.
+    """
+    grain = "hour" if grain == "hour" else "day"
     select = range_selector(grain, key_list(start, end, grain))
-    # Directory names of the range: at most a few per visited key.
     dirs = sorted({r["part_time"] for r in select(files.select("part_time")).distinct().collect()})
     base = src.rstrip("/")
     paths = [f"{base}/part_time={d}" for d in dirs]
-    lines = read_text_lines(spark, src, paths) if paths else read_text_lines(spark, src).where(F.lit(False))
-    return backfill(spark, lines, files, dst, start, end, grain, codec, framing, dialect)
+    return read_text_lines(spark, src, paths) if paths else read_text_lines(spark, src).where(F.lit(False))
+
+
+def scan_event_partitions(spark: SparkSession, src: str, start: str, end: str, grain: str = "day",
+                          framing: str = "quotes") -> DataFrame:
+    """Records of the hour keys (exact) or day keys (prefix) of a range, with
+    their width, directory key and eleven event columns."""
+    if not sink.path_exists(spark, src):
+        raise FileNotFoundError(f"input path does not exist: {src}")
+    lines = range_lines(spark, src, list_files(spark, src), start, end, grain)
+    return events_from_records(frame_records(lines, framing))

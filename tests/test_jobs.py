@@ -89,3 +89,15 @@ def test_hour_range_is_exact(spark, scratch):
     result = jobs.backfill_event_files(spark, src, dst, "2024-03-09T09:00", "2024-03-09T12:00", "hour", "gzip")
     assert result.written == {"2024030910"}
     assert result.missing == ["2024030909", "2024030911"]
+
+
+def test_scan_event_partitions_prunes_by_key(spark, scratch):
+    src = os.path.join(scratch, "in")
+    _land(src, "2024030910", "a.csv", [GOOD])
+    _land(src, "20240309", "daily.csv", [GOOD, BAD_TYPE])
+    _land(src, "2024-03-09", "dashed.csv", [GOOD])
+    _land(src, "2024031001", "b.csv", [GOOD])
+    days = jobs.scan_event_partitions(spark, src, "2024-03-09", "2024-03-10", "day")
+    assert sorted(r.part_time for r in days.collect()) == ["20240309", "20240309", "2024030910"]
+    hours = jobs.scan_event_partitions(spark, src, "2024-03-10T01:00", "2024-03-10T02:00", "hour")
+    assert [r.part_time for r in hours.collect()] == ["2024031001"]
