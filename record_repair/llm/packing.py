@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from record_repair.llm.numbering import number_rows
+from record_repair.plans.session import checkpoint_root
 
 #: A token: a run of letters, digits and joined marks, or any other visible character.
 TOKEN = r"[\p{L}\p{M}\p{N}]++|[^\s\p{L}\p{M}\p{N}]"
@@ -90,6 +91,9 @@ def pack_documents(
     lengths = documents.select(
         F.col(id_col).alias("doc_id"), count_tokens(F.col(text_col)).alias("n_tokens")
     )
+    # The texts are read once; everything else works on this table of ids and lengths.
+    checkpoint_root(documents.sparkSession)
+    lengths = lengths.checkpoint()
     cells = sorted((r["longest"], r["rows"]) for r in length_histogram(lengths, "n_tokens").collect())
     bounds = best_boundaries([c[0] for c in cells], [c[1] for c in cells], buckets) or [0]
     upper = F.array(*(F.lit(b).cast("long") for b in bounds))
