@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from record_repair.llm import packing, sharding
+from record_repair.llm import decontamination, packing, sharding
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -20,3 +20,10 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
 def document_batches(spark: SparkSession, root: str) -> DataFrame:
     """All documents in token-budget batches inside sixteen length buckets."""
     return packing.pack_documents(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def document_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark passages in all documents, counted and digested per document."""
+    return decontamination.contamination_digests(
+        spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet")
+    )
