@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,15 +10,15 @@ from pyspark.sql import SparkSession
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    When the session names none, as in a local test run, a fresh folder is
-    created and registered so that ``DataFrame.checkpoint`` works.
+    When the session names none, a folder in its warehouse is registered, which
+    all executors share too.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext._jsc.sc().getCheckpointDir()
     if current.isDefined():
         return current.get()
     if not conf:
-        conf = tempfile.mkdtemp(prefix="record-repair-ckpt-")
+        conf = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", conf)
     spark.sparkContext.setCheckpointDir(conf)
     return spark.sparkContext._jsc.sc().getCheckpointDir().get()
