@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from record_repair.llm import decontamination, packing, sharding
+from record_repair.llm import decontamination, packing, personal, sharding
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
@@ -27,3 +27,8 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
     return decontamination.contamination_digests(
         spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet")
     )
+
+
+def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in all documents: counts, digest and spans."""
+    return personal.personal_data_digests(spark.read.parquet(f"{root}/documents.parquet"))
