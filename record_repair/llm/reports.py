@@ -2,10 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from record_repair.llm import decontamination, packing, personal, sharding
+from record_repair.llm import decontamination, language, packing, personal, quality, sharding
+
+
+def _fold(folds: int) -> Column:
+    """A number below ``folds`` that depends on the document's id only."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The quality of all documents, and which of them to keep."""
+    return quality.score_quality(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of all documents; a third is held out, so that predictions can be judged on it."""
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    model = language.fit_languages(documents, known=_fold(3) != 1)
+    found = language.identify_languages(documents, model)
+    return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "spans")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
