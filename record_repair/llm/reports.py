@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from record_repair.llm import decontamination, language, packing, personal, quality, sharding
+from record_repair.llm import decontamination, language, packing, personal, quality, sharding, toxicity
 
 
 def _fold(folds: int) -> Column:
@@ -18,6 +18,20 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     return quality.score_quality(spark.read.parquet(f"{root}/documents.parquet"))
 
 
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """The toxicity of all documents; a fifth is held out, so that scores can be judged on it."""
+    documents = spark.read.parquet(f"{root}/documents.parquet")
+    labels = spark.read.parquet(f"{root}/labels.parquet").select("doc_id", "toxic")
+    model = toxicity.fit_toxicity(documents, labels, known=_fold(5) != 0)
+    return toxicity.score_toxicity(documents, model).select(
+        "doc_id",
+        (_fold(5) == 0).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        "spans",
+    )
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of all documents; a third is held out, so that predictions can be judged on it."""
     documents = spark.read.parquet(f"{root}/documents.parquet")
