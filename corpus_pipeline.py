@@ -1 +1,60 @@
-"""The corpus pipeline."""
+"""From raw documents to training batches.
+
+``STAGES`` clean a table of documents step by step: junk goes, one document of each
+group of near copies stays, documents with benchmark passages go, personal data is
+masked, and what is left is packed into batches. Each stage is a function of the
+session, the documents that the stage before it kept, and the folder of tables.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from record_repair.llm import decontamination, near, packing, personal, quality
+from record_repair.plans.session import fresh_dir
+
+
+def drop_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that the quality scorer takes for prose."""
+    return quality.keep_prose(docs)
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """One document of each group that shares four in five of its five-word shingles."""
+    return near.keep_one_of_each(docs, words=5, percent=80)
+
+
+def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents without any passage of the benchmark."""
+    found = decontamination.find_contamination(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return near.without_ids(docs, found.filter("contaminated"))
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The same documents with personal data masked and their length counted anew."""
+    return personal.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """The batch of each document."""
+    return packing.pack_documents(docs)
+
+
+STAGES = [
+    ("quality", drop_junk),
+    ("near copies", drop_near_copies),
+    ("decontamination", drop_contaminated),
+    ("personal data", mask_personal_data),
+    ("packing", pack),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply all stages to ``documents``; each one's result is written to shared storage."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    for name, stage in STAGES:
+        path = fresh_dir(spark, name.replace(" ", "-"))
+        stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs

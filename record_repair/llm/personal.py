@@ -236,6 +236,13 @@ def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: s
     )
 
 
+def mask_personal_data(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """``documents`` with personal data in the texts masked; null texts stay null."""
+    model = fit_secret_model(documents, text_col)
+    text = F.col(text_col)
+    return documents.withColumn(text_col, mask_spans(text, personal_spans(text, model)))
+
+
 def personal_data_digests(documents: DataFrame) -> DataFrame:
     """Counts of each strict kind, their digest and all spans as text, for every document."""
 

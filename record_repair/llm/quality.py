@@ -15,6 +15,7 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -182,6 +183,13 @@ def fit_quality_model(documents: DataFrame, id_col: str = "doc_id", text_col: st
     return QualityModel(dict(zip(LABELLERS, map(tuple, accuracy.tolist()), strict=True)), weights)
 
 
+def _score(text: str | None, weights: np.ndarray) -> float:
+    """The chance that a text is prose; 1 for texts under 20 bytes, which say too little."""
+    properties, data = measure(text)
+    total = features(properties, data) @ weights if len(data) >= 20 else 30.0
+    return float(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+
+
 def score_quality(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id``, ``quality`` (0 to 1) and ``keep`` (0.5 or more) of every row.
 
@@ -192,14 +200,22 @@ def score_quality(documents: DataFrame, id_col: str = "doc_id", text_col: str =
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            scores = []
-            for text in batch["text"]:
-                properties, data = measure(text)
-                total = features(properties, data) @ weights if len(data) >= 20 else 30.0
-                scores.append(1 / (1 + np.exp(-np.clip(total, -30, 30))))
+            scores = [_score(text, weights) for text in batch["text"]]
             yield pd.DataFrame({"doc_id": batch["doc_id"], "quality": scores})
 
     rows = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     scored = rows.mapInPandas(score, f"doc_id {id_type}, quality double")
     return scored.withColumn("keep", F.col("quality") >= 0.5)
+
+
+def keep_prose(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``documents`` whose text :func:`score_quality` would keep, unchanged."""
+    weights = fit_quality_model(documents, id_col, text_col).weights
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(text_col).to_pylist()
+            yield batch.filter(pa.array([_score(text, weights) >= 0.5 for text in texts], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from record_repair.llm import decontamination, language, packing, personal, quality, sharding, toxicity
+from record_repair.llm import decontamination, language, near, packing, personal, quality, sharding, toxicity
 
 
 def _fold(folds: int) -> Column:
@@ -64,3 +64,8 @@ def document_contamination(spark: SparkSession, root: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Personal data in all documents: counts, digest and spans."""
     return personal.personal_data_digests(spark.read.parquet(f"{root}/documents.parquet"))
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine in ten of their three-word shingles."""
+    return near.near_groups(spark.read.parquet(f"{root}/documents.parquet"), words=3, percent=90)
