@@ -32,7 +32,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the longest path. Each round is written to the shared checkpoint folder.
     """
     checkpoint_root(edges.sparkSession)
-    ends = edges.select("a", "b").filter(F.col("a").isNotNull() & F.col("b").isNotNull())
+    ends = edges.select("a", "b").filter(F.col("a").isNotNull() & F.col("b").isNotNull()).checkpoint()
     loops = ends.filter(F.col("a") == F.col("b")).select("a").distinct()
     links = (
         ends.filter(F.col("a") != F.col("b"))
