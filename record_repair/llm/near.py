@@ -32,6 +32,9 @@ ORDERS = 5
 #: Sets of a family compared in one go; larger families are split into blocks of this many.
 BLOCK = 1000
 
+#: About so many sets of smaller families are compared in one task.
+TOGETHER = 200
+
 #: Up to so many ids are sent to every executor (some 100 MB at most).
 SENT_WHOLE = 2_000_000
 
@@ -201,20 +204,24 @@ def near_groups(
     near = holders.withColumn("first", first).filter(F.col("node") != F.col("first"))
     families = connected_components(near.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
     families = families.withColumnRenamed("component", "family").checkpoint()
+    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
 
     holder = described.groupBy("node").agg(F.min("doc_id").alias("holder"))
-    members = holder.join(families, "node")
-    if families.count() <= SENT_WHOLE:
+    members = holder.join(families, "node").join(sizes, "family")
+    in_families = families.count()
+    if in_families <= SENT_WHOLE:
         members = F.broadcast(members)
-    chosen = texts.join(members, F.col("doc_id") == F.col("holder")).select("family", "node", "text")
+    chosen = texts.join(members, F.col("doc_id") == F.col("holder")).select(
+        "family", "members", "node", "text"
+    )
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             batch["shingles"] = [shingles(text, words).tobytes() for text in batch.pop("text")]
             yield batch
 
-    sets = chosen.mapInPandas(sets_of, "family long, node long, shingles binary")
-    links = _links_in_families(sets, families, percent)
+    sets = chosen.mapInPandas(sets_of, "family long, members long, node long, shingles binary")
+    links = _links_in_families(sets, in_families // TOGETHER + 1, percent)
     groups = connected_components(links).withColumnRenamed("component", "group")
 
     grouped = described.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
@@ -233,14 +240,12 @@ def _set_hash(found: np.ndarray) -> int:
     return int(_mixed(np.array([total], dtype=np.uint64)).view(np.int64)[0])
 
 
-def _links_in_families(sets: DataFrame, families: DataFrame, percent: int) -> DataFrame:
+def _links_in_families(sets: DataFrame, tasks: int, percent: int) -> DataFrame:
     """Enough links (``a``, ``b``) to connect all linked sets of each family.
 
-    Families of up to ``BLOCK`` sets are compared whole, many in one task. Larger ones
+    Families of up to ``BLOCK`` sets are dealt out to ``tasks`` and compared whole. Larger ones
     are split into blocks, and each pair of blocks is a task of its own.
     """
-    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
-    tasks = max(1, families.count() // BLOCK + 1)
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     # Every block meets every other and itself once.
@@ -248,9 +253,7 @@ def _links_in_families(sets: DataFrame, families: DataFrame, percent: int) -> Da
         F.sequence(F.lit(0), blocks - 1), lambda other: F.struct(F.least(own, other), F.greatest(own, other))
     )
     shared = F.xxhash64(F.pmod(F.xxhash64("family"), F.lit(tasks)))
-    dealt = sets.join(sizes, "family").select(
-        "family", "node", "shingles", F.col("members"), F.explode(pairs).alias("pair")
-    )
+    dealt = sets.select("family", "members", "node", "shingles", F.explode(pairs).alias("pair"))
     dealt = dealt.withColumn("task", F.when(F.col("members") <= BLOCK, shared).otherwise(F.xxhash64("family", "pair")))
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
