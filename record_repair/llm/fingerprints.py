@@ -89,9 +89,10 @@ def fingerprint_texts(texts: DataFrame, keys: list[str], text_col: str = "text")
     by some of the keys.
     """
     terms = texts.select(*keys, F.explode_outer(term_weights(F.col(text_col))).alias("_t"))
-    turns = F.sequence(F.lit(0), F.least(F.col("_t.weight"), F.lit(DECKS)) - 1)
+    weight = F.col("_t.weight")
+    turns = F.when(weight.isNotNull(), F.sequence(F.lit(0), F.least(weight, F.lit(DECKS)) - 1))
     dealt = terms.select(
-        *keys, F.col("_t.term").alias("_term"), F.col("_t.weight").alias("_weight"), F.explode_outer(turns).alias("_turn")
+        *keys, F.col("_t.term").alias("_term"), weight.alias("_weight"), F.explode_outer(turns).alias("_turn")
     ).select(
         *keys,
         "_term",
