@@ -25,8 +25,8 @@ def readable_timestamp(c: Column) -> Column:
     """
     shape = c.rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?\z")
     body = F.concat(F.substring(c, 1, 10), F.lit(" "), F.substring(c, 12, 8))
-    parsed = F.try_to_timestamp(body, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.when(shape, parsed.cast("timestamp_ntz"))
+    # Read without a time zone, so that hours skipped by summer time stay as they are.
+    return F.when(shape, body.try_cast("timestamp_ntz"))
 
 
 def quote_count(c: Column) -> Column:

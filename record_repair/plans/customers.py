@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from record_repair.functions.ids import utf8_bytes
 from record_repair.functions.text import session_id
+from record_repair.operators import components
 from record_repair.operators.quality import day_key
 from record_repair.operators.rewrite import safe_line
 from record_repair.plans import landing
-from record_repair.plans.session import checkpoint_root
 
 
 def _kept_with_sid(spark: SparkSession, root: str) -> DataFrame:
@@ -24,8 +24,12 @@ def resolve_customer_by_session(spark: SparkSession, root: str) -> DataFrame:
     per_sid = good.groupBy("sid").agg(
         F.count_distinct("customer_id").alias("_n"), F.min("customer_id").alias("_cid")
     )
-    bad = k.where(F.col("customer_issues") > 0).select("file_id", "record_no", "sid")
-    j = bad.join(per_sid, "sid", "left")
+    bad = k.where(F.col("customer_issues") > 0).select("sid", "file_id", "record_no")
+    # Events without a session match nothing; kept out of the join, they don't share one key.
+    alone = bad.where(F.col("sid").isNull()).withColumns(
+        {"_n": F.lit(None).cast("long"), "_cid": F.lit(None).cast("string")}
+    )
+    j = bad.where(F.col("sid").isNotNull()).join(per_sid, "sid", "left").unionByName(alone)
     status = (
         F.when(F.col("sid").isNull(), "no_session")
         .when(F.col("_n").isNull(), "no_match")
@@ -38,31 +42,15 @@ def resolve_customer_by_session(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label each left node of a bipartite edge list ``(node, via)`` with the
-    smallest node reachable through shared ``via`` values.
+    smallest node reachable through shared ``via`` values, as ``(node, component)``.
 
-    Min-label propagation: each round sends every node's label to its ``via``
-    values and back, both as grouped minimums, until no label drops. Labels
-    are checkpointed every round to keep the plan short. Returns
-    ``(node, component)``.
+    Every node of a ``via`` value is linked to its smallest one, which connects
+    them without all pairs.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    edges = edges.distinct().checkpoint()
-    labels = edges.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        via_label = edges.join(labels, "node").groupBy("via").agg(F.min("component").alias("_l"))
-        new = edges.join(via_label, "via").groupBy("node").agg(F.min("_l").alias("component")).checkpoint()
-        changed = (
-            new.alias("n").join(labels.alias("o"), "node")
-            .where(F.col("n.component") < F.col("o.component"))
-            .limit(1).count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    first = edges.groupBy("via").agg(F.min("node").alias("b"))
+    return components.connected_components(edges.join(first, "via").select(F.col("node").alias("a"), "b"))
 
 
 def customer_identity_components(spark: SparkSession, root: str) -> DataFrame:
@@ -74,20 +62,13 @@ def customer_identity_components(spark: SparkSession, root: str) -> DataFrame:
     return comp.join(sizes, "component").select(F.col("node").alias("customer_id"), "component", "size")
 
 
-def approx_distinct_customers_daily(spark: SparkSession, root: str, exact_below: int = 1000) -> DataFrame:
-    """Distinct valid customers per day: a HyperLogLog++ estimate (about 1%
-    standard error), replaced by an exact count on days whose estimate is
-    small, where exact counting is cheap."""
+def approx_distinct_customers_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct valid customers per day, by theta sketches: exact up to 16,384
+    customers, and with a standard error under 1% beyond."""
     k = landing.kept(spark, root).where(F.col("customer_issues") == 0)
-    k = k.withColumn("day", day_key()).where(F.col("day").isNotNull()).select("day", "customer_id")
-    est = k.groupBy("day").agg(F.approx_count_distinct("customer_id", 0.01).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("day")
-    exact = (
-        k.join(small, "day", "left_semi").groupBy("day")
-        .agg(F.count_distinct("customer_id").alias("_exact"))
-    )
-    out = est.join(exact, "day", "left")
-    return out.select("day", F.coalesce("_exact", "_est").cast("long").alias("customers"))
+    k = k.withColumn("day", day_key()).where(F.col("day").isNotNull())
+    sketch = F.theta_sketch_agg("customer_id", 14)
+    return k.groupBy("day").agg(F.theta_sketch_estimate(sketch).cast("long").alias("customers"))
 
 
 def approx_record_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -109,7 +90,7 @@ def approx_heavy_customers(spark: SparkSession, root: str, share: float = 0.0075
     """
     k = landing.kept(spark, root).where(F.col("customer_issues") == 0)
     counts = k.groupBy("customer_id").agg(F.count(F.lit(1)).alias("events"))
-    total = k.agg(F.count(F.lit(1)).alias("_n")).withColumn("_k", F.lit(1))
+    total = counts.agg(F.sum("events").alias("_n")).withColumn("_k", F.lit(1))
     j = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
     return j.where(F.col("events") >= F.col("_n") * share).select("customer_id", "events")
 

@@ -17,41 +17,34 @@ from record_repair.sources.framing import frame_records, numbered_lines
 from record_repair.sources.lines import lines_from_table
 
 
-def reject_rate_anomalies(classified: DataFrame, z_limit: float = 4.0, min_records: int = 20) -> DataFrame:
+def reject_rate_anomalies(classified: DataFrame, z_limit: float = 4.0) -> DataFrame:
     """Hourly directories whose reject rate breaks from their feed's norm.
 
     The norm of a (feed, hour of day) is the pooled reject rate of all its
-    other directories (leave-one-out, so a bad hour cannot hide itself).
-    An hour is flagged when its reject count lies more than ``z_limit``
-    binomial standard deviations from what that rate predicts, and it has
-    at least ``min_records`` records. Norms with fewer than three other
-    hours are not used.
+    other directories, so a bad hour cannot hide itself, with half a reject
+    in one record added. An hour is flagged when its reject count lies more
+    than ``z_limit`` standard deviations from what that rate predicts. The
+    deviation covers both the hour's own chance and that of the norm, so few
+    records, or few other hours, need a larger break and no minimum.
     """
     hourly = classified.where(F.col("part_time").rlike(r"\A[0-9]{10}\z"))
     per_hour = hourly.groupBy("feed", "part_time").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.col("reject_reason").isNotNull()).alias("rejects"),
     ).withColumn("hour_of_day", F.substring("part_time", 9, 2).cast("int"))
-    norm = per_hour.groupBy("feed", "hour_of_day").agg(
-        F.sum("records").alias("_n"), F.sum("rejects").alias("_r"), F.count(F.lit(1)).alias("_hours")
-    )
-    j = per_hour.join(norm, ["feed", "hour_of_day"])
-    n_other = F.col("_n") - F.col("records")
-    p = (F.col("_r") - F.col("rejects")) / n_other
-    # A floor on the rate keeps a norm of exactly zero from flagging one reject.
-    p_floor = F.greatest(p, F.lit(0.5) / n_other)
-    expected = F.col("records") * p_floor
-    sd = F.sqrt(expected * (F.lit(1.0) - p_floor))
-    z = (F.col("rejects") - expected) / sd
-    usable = (F.col("_hours") >= 4) & (n_other > 0)
+    same_hour = Window.partitionBy("feed", "hour_of_day")
+    n = F.col("records")
+    n_other = F.sum("records").over(same_hour) - n
+    rate = (F.sum("rejects").over(same_hour) - F.col("rejects") + 0.5) / (n_other + 1)
+    j = per_hour.withColumns({"_other": n_other, "baseline_rate": rate})
+    p = F.col("baseline_rate")
+    z = (F.col("rejects") - n * p) / F.sqrt(n * p * (1 - p) * (1 + n / (F.col("_other") + 1)))
     return j.select(
-        "feed", "part_time", "hour_of_day",
-        F.col("records").cast("long").alias("records"),
-        F.col("rejects").cast("long").alias("rejects"),
-        (F.col("rejects") / F.col("records")).alias("reject_rate"),
-        F.when(usable, p).alias("baseline_rate"),
-        F.when(usable, z).alias("z"),
-        F.coalesce(usable & (F.col("records") >= min_records) & (F.abs(z) > z_limit), F.lit(False)).alias("anomalous"),
+        "feed", "part_time", "hour_of_day", "records", "rejects",
+        (F.col("rejects") / n).alias("reject_rate"),
+        "baseline_rate",
+        z.alias("z"),
+        (F.abs(z) > z_limit).alias("anomalous"),
     )
 
 

@@ -11,11 +11,8 @@ window) plus the sum of all earlier chunks (a small table with one row per
 chunk). Records are then gathered by ``(file_id, record_no)`` and their lines
 sorted back into file order.
 
-One stray quote can make a single record swallow the rest of a large file.
-Gathering such a record would put an unbounded group into one row, so only
-the first ``max_record_bytes`` of a record are assembled; its remaining
-lines are counted (``n_lines``, ``last_byte``) and the record is marked
-incomplete, and :func:`overflow_lines` returns those lines themselves.
+One stray quote can make a single record swallow the rest of a file. Such a
+record is returned whole, like any other.
 """
 
 from __future__ import annotations
@@ -30,10 +27,6 @@ from record_repair.schema import RECORD_START_PATTERN
 RECORD_COLUMNS = ["file_id", "record_no", "n_lines", "raw"]
 
 
-# Bytes of one record assembled into a row; later lines stay separate rows.
-MAX_RECORD_BYTES = 64 * 1024 * 1024
-
-
 def _local_pass(lines: DataFrame, carry: list[str]) -> DataFrame:
     """Drop copied lines and add running sums inside each (file, chunk).
 
@@ -144,27 +137,22 @@ def numbered_lines(lines: DataFrame, framing: str = "quotes", carry: tuple[str,
     )
 
 
-def frame_records(lines: DataFrame, framing: str = "quotes", carry: tuple[str, ...] = ("part_time",),
-                  max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
+def frame_records(lines: DataFrame, framing: str = "quotes", carry: tuple[str, ...] = ("part_time",)) -> DataFrame:
     """Logical records of the files in ``lines``.
 
     Columns: file_id, record_no, n_lines, raw, plus first_ord (the position of
     the record's first line), first_byte and last_byte (offset of the LF that
-    ends its last line), ``complete`` (false when lines past
-    ``max_record_bytes`` were left out of ``raw``) and any ``carry`` columns,
-    which must be constant per file. ``raw`` is the record's lines joined by
-    LF without one final CR.
+    ends its last line) and any ``carry`` columns, which must be constant per
+    file. ``raw`` is all of the record's lines joined by LF without one final
+    CR, however long: a record that does not fit one row fails the job.
     """
     numbered = numbered_lines(lines, framing, carry)
     carry = [c for c in carry if c in numbered.columns]
-    inside = F.col("record_offset") < max_record_bytes
     grouped = numbered.groupBy("file_id", "record_no").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        # collect_list skips nulls, so lines past the cap never enter the row.
-        F.sort_array(F.collect_list(F.when(inside, F.struct("chunk", "ord", "line")))).alias("_parts"),
+        F.sort_array(F.collect_list(F.struct("chunk", "ord", "line"))).alias("_parts"),
         F.min("byte_start").alias("first_byte"),
         F.max(F.col("byte_start") + F.col("line_bytes")).alias("last_byte"),
-        F.bool_and(inside).alias("complete"),
         *[F.first(c).alias(c) for c in carry],
     )
     raw = strip_final_cr(F.array_join(F.transform("_parts", lambda p: p["line"]), "\n"))
@@ -176,13 +164,5 @@ def frame_records(lines: DataFrame, framing: str = "quotes", carry: tuple[str, .
         F.col("_parts")[0]["ord"].alias("first_ord"),
         "first_byte",
         "last_byte",
-        "complete",
         *carry,
     )
-
-
-def overflow_lines(lines: DataFrame, framing: str = "quotes", carry: tuple[str, ...] = ("part_time",),
-                   max_record_bytes: int = MAX_RECORD_BYTES) -> DataFrame:
-    """The lines that :func:`frame_records` leaves out of over-long records."""
-    numbered = numbered_lines(lines, framing, carry)
-    return numbered.where(F.col("record_offset") >= max_record_bytes)

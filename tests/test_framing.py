@@ -114,23 +114,25 @@ def test_start_flag_column_overrides_pattern(spark):
 
 
 @pytest.mark.parametrize("chunk_lines", [1, 2, 4096])
-def test_record_cap_keeps_every_line(spark, chunk_lines):
-    from record_repair.sources.framing import overflow_lines
-
+def test_record_after_a_stray_quote_is_whole(spark, chunk_lines):
     # File 3 holds a stray quote: its first record runs to the end of the file.
     lines = lines_from_table(_table(spark, repeat_rows=False), chunk_lines=chunk_lines)
-    cap = 12
-    recs = {(r.file_id, r.record_no): r for r in frame_records(lines, "quotes", max_record_bytes=cap).collect()}
-    over = overflow_lines(lines, "quotes", max_record_bytes=cap).collect()
-    stray = recs[(3, 1)]
-    assert stray.n_lines == 3 and not stray.complete
-    assert stray.raw == FILES[3][0] + "\n" + FILES[3][1]
-    assert [r.line for r in over if r.file_id == 3] == [FILES[3][2]]
-    # Assembled lines plus overflow lines are all lines, each once.
-    assembled = sum(len(r.raw.split("\n")) for r in recs.values())
-    assert assembled + len(over) == sum(len(v) for v in FILES.values())
-    uncapped = frame_records(lines, "quotes").collect()
-    assert all(r.complete for r in uncapped)
+    stray = frame_records(lines, "quotes").where("file_id = 3").collect()
+    assert [(r.record_no, r.n_lines, r.raw) for r in stray] == [(1, 3, "\n".join(FILES[3]))]
+
+
+def test_long_record_is_neither_cut_nor_rejected(spark):
+    from record_repair.jobs import events_from_records
+    from record_repair.operators.rules import classify_events
+
+    # A made-up event whose property spans 3,000 long lines.
+    long = "\n".join(["x" * 1000] * 3000)
+    text = f'1,c1,5,2024-03-01 10:00:00,v,"{long}",k,j,p,c,9'
+    rows = [(1, "2024030110", i, line) for i, line in enumerate(text.split("\n"), 1)]
+    table = spark.createDataFrame(rows, "file_id long, part_time string, line_no long, line string")
+    records = frame_records(lines_from_table(table, chunk_lines=500), "quotes")
+    (row,) = classify_events(events_from_records(records)).select("raw", "reject_reason").collect()
+    assert row.raw == text and row.reject_reason is None
 
 
 def test_spark_multiline_reader_agrees_with_framing(spark, scratch):
