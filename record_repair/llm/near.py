@@ -35,6 +35,9 @@ BLOCK = 1000
 #: About so many sets of smaller families are compared in one task.
 TOGETHER = 200
 
+#: Shingles set aside as common at most (some 2 MB).
+COMMON = 200_000
+
 #: Up to so many ids are sent to every executor (some 100 MB at most).
 SENT_WHOLE = 2_000_000
 
@@ -101,35 +104,64 @@ def _levels(percent: int) -> list[tuple[int, int, int]]:
     return levels
 
 
-def prefix_keys(found: np.ndarray, percent: int) -> np.ndarray:
+def prefix_keys(found: np.ndarray, percent: int, common: np.ndarray | None = None) -> np.ndarray:
     """The joined prefixes of each part of a set of shingles.
 
     A set is dealt out at the level of its size, and at the next one too if it can be
-    linked to a set there. A set with too few filled parts to be sure of one without
-    differences also has each single shingle as a key.
+    linked to a set there. Shingles in ``common`` (sorted) are left out at first. A set
+    with too few filled parts to be sure of one without differences is dealt out
+    again with them, and if that is not enough, has each single shingle as a key.
     """
     n, keys = len(found), []
     if not n:
         return found
+    dealings = [found]
+    if common is not None and len(common):
+        near = np.minimum(np.searchsorted(common, found), len(common) - 1)
+        dealings = [found[common[near] != found], found]
     levels = _levels(percent)
     own = next(i for i in range(len(levels)) if levels[i + 1][0] > n)
     for level in (own, own + 1):
         least, differences, parts = levels[level]
         if level > own and n * 100 < percent * least:
             break
-        part = (_mixed(found + np.uint64(level)) % np.uint64(parts)).astype(np.int64)
-        order = np.argsort(part, kind="stable")
-        part, dealt = part[order], found[order]
-        begins = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
-        key = (part[begins] + (level << 44)).astype(np.uint64)
-        for i in range(ORDERS):
-            key = _mixed(key * _ODD[4] + np.minimum.reduceat(dealt * _ODD[i], begins))
-        keys.append(key)
-        if len(begins) <= differences:
+        for held in dealings:
+            part = (_mixed(held + np.uint64(level)) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            part, dealt = part[order], held[order]
+            begins = np.flatnonzero(np.append(len(part) > 0, part[1:] != part[:-1])[: len(part)])
+            if len(begins):
+                key = (part[begins] + (level << 44)).astype(np.uint64)
+                for i in range(ORDERS):
+                    key = _mixed(key * _ODD[4] + np.minimum.reduceat(dealt * _ODD[i], begins))
+                keys.append(key)
+            if len(begins) > differences:
+                break
+        else:
             keys.append(_mixed(found ^ _ODD[5]))
     return np.concatenate(keys)
 
 
+def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
+    """Sorted hashes of shingles that many texts share, ``COMMON`` at most.
+
+    Counted over all texts, batch by batch; in each batch those in fewer than eight
+    texts are left out. Which shingles are common changes the work, not the links.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found, texts_with = np.unique(
+                np.concatenate([shingles(text, words) for text in batch["text"]]), return_counts=True
+            )
+            many = texts_with >= 8
+            yield pd.DataFrame({"shingle": found[many].view(np.int64), "texts": texts_with[many]})
+
+    counted = texts.select("text").mapInPandas(count, "shingle long, texts long").groupBy("shingle")
+    most = counted.agg(F.sum("texts").alias("texts")).orderBy(F.desc("texts"), "shingle").limit(COMMON)
+    return np.sort(np.array([r.shingle for r in most.collect()], dtype=np.int64).view(np.uint64))
+
+
 def _linked(sizes_a: np.ndarray, sizes_b: np.ndarray, shared: np.ndarray, percent: int) -> np.ndarray:
     either = sizes_a[:, None] + sizes_b[None, :] - shared
     return (100 * shared >= percent * either) & (shared > 0)
@@ -166,7 +198,12 @@ def family_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
 
 
 def near_groups(
-    documents: DataFrame, words: int, percent: int, id_col: str = "doc_id", text_col: str = "text"
+    documents: DataFrame,
+    words: int,
+    percent: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    set_common_aside: bool = False,
 ) -> DataFrame:
     """Link documents whose shingles of ``words`` words are at least ``percent`` per cent alike.
 
@@ -175,6 +212,11 @@ def near_groups(
     nothing. Rows that repeat an id are one document if their texts are equal. Equal
     sets are compared once, by a 64-bit hash of the set.
 
+    With a low ``percent`` parts hold few shingles, and a passage that many documents
+    share can fill some alone and join them all into one family. ``set_common_aside``
+    counts shingles first and leaves common ones out of the prefixes where that is
+    safe. It reads the texts once more and finds the same links.
+
     The shuffles hold hashes and, for documents in families, their sets of
     hashes; texts are never shuffled unless more than ``SENT_WHOLE`` documents are in
     families.
@@ -184,6 +226,8 @@ def near_groups(
     texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
+    common = common_shingles(texts, words) if set_common_aside else None
+
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [shingles(text, words) for text in batch["text"]]
@@ -192,7 +236,7 @@ def near_groups(
                     "doc_id": batch["doc_id"],
                     "n_shingles": [len(s) for s in found],
                     "node": [_set_hash(s) for s in found],
-                    "keys": [prefix_keys(s, percent).view(np.int64) for s in found],
+                    "keys": [prefix_keys(s, percent, common).view(np.int64) for s in found],
                 }
             )
 
@@ -270,7 +314,7 @@ def _links_in_families(sets: DataFrame, tasks: int, percent: int) -> DataFrame:
 
 def keep_one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """The documents without near copies: of each group the one with the smallest id stays."""
-    groups = near_groups(documents, words, percent)
+    groups = near_groups(documents, words, percent, set_common_aside=True)
     return without_ids(documents, groups.filter(F.col("doc_id") != F.col("component_id")))
 
 

@@ -170,8 +170,8 @@ def brute_groups(rows, words, percent):
     return {k: (len(sets[k]), root[k]) for k in sets}
 
 
-@pytest.mark.parametrize(("words", "percent"), [(3, 90), (5, 80)])
-def test_near_groups_miss_no_link(spark, words, percent, monkeypatch):
+@pytest.mark.parametrize(("words", "percent", "aside"), [(3, 90, False), (5, 80, False), (5, 80, True)])
+def test_near_groups_miss_no_link(spark, words, percent, aside, monkeypatch):
     monkeypatch.setattr(near, "BLOCK", 20)  # so that families are split
     rng = np.random.default_rng(7)
     base = [f"w{n}" for n in range(70)]
@@ -181,9 +181,9 @@ def test_near_groups_miss_no_link(spark, words, percent, monkeypatch):
         for place in rng.integers(0, 70, i % 5):
             copy[place] = f"x{rng.integers(100)}"
         rows.append((100 + i, " ".join(copy)))
-    found = near.near_groups(spark.createDataFrame(rows, SCHEMA), words, percent).collect()
+    found = near.near_groups(spark.createDataFrame(rows, SCHEMA), words, percent, set_common_aside=aside).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == brute_groups(rows, words, percent)
-    assert near.near_groups(spark.createDataFrame([], SCHEMA), words, percent).count() == 0
+    assert near.near_groups(spark.createDataFrame([], SCHEMA), words, percent, set_common_aside=aside).count() == 0
 
 
 def test_quality_tells_prose_from_junk(spark, odd, empty):
