@@ -99,7 +99,9 @@ def _levels(percent: int) -> list[tuple[int, int, int]]:
     while least < 1 << 40:
         above = max(least + 1, least * 3 // 2)
         differences = (100 - percent) * 2 * (above - 1) // (100 + percent)
-        levels.append((least, differences, differences + 3 + differences // 6))
+        # The lower the threshold, the fewer shingles a part holds and the more parts stay empty.
+        spare = differences * (100 - percent) ** 2 // 600
+        levels.append((least, differences, differences + 3 + spare))
         least = above
     return levels
 
@@ -280,8 +282,8 @@ def near_groups(
 
 def _set_hash(found: np.ndarray) -> int:
     """A hash of a whole set that does not depend on any order."""
-    total = _mixed(found).sum(dtype=np.uint64) + np.uint64(len(found)) * _ODD[2]
-    return int(_mixed(np.array([total], dtype=np.uint64)).view(np.int64)[0])
+    total = _mixed(found).sum(dtype=np.uint64, keepdims=True) + _ODD[2:3] * np.uint64(len(found))
+    return int(_mixed(total).view(np.int64)[0])
 
 
 def _links_in_families(sets: DataFrame, tasks: int, percent: int) -> DataFrame:
