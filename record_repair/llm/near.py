@@ -2,7 +2,7 @@
 
 Two documents are linked if their sets of shingles have a Jaccard similarity of at
 least a threshold. To find every link without comparing all documents, shingles are
-dealt into parts by their hash, a few more parts than two linked sets can have
+dealt into parts by their hash, some more parts than two linked sets can have
 differences. So any linked pair has a part in which both hold the same shingles. Each
 part has several global orders of its own, and the first shingle under each is a
 prefix: linked documents share all prefixes of some part. The prefixes of a part are
@@ -20,7 +20,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from record_repair.operators.components import connected_components
@@ -35,6 +35,9 @@ BLOCK = 1000
 #: About so many sets of smaller families are compared in one task.
 TOGETHER = 200
 
+#: About so many keys are sorted together to find documents that share one.
+KEYS_TOGETHER = 1_000_000
+
 #: Shingles set aside as common at most (some 2 MB).
 COMMON = 200_000
 
@@ -92,16 +95,20 @@ def shingles(text: str | None, words: int) -> np.ndarray:
     return np.unique(run)
 
 
+def _differences(size: int, other: int, percent: int) -> int:
+    """Shingles that only one of two linked sets of these sizes can hold, at most."""
+    return (100 - percent) * (size + other) // (100 + percent)
+
+
 @cache
 def _levels(percent: int) -> list[tuple[int, int, int]]:
-    """Smallest size, greatest difference of two linked sets, and number of parts, of each level of sizes."""
+    """Smallest size, size that is too large, and number of parts, of each level of sizes."""
     levels, least = [], 1
     while least < 1 << 40:
         above = max(least + 1, least * 3 // 2)
-        differences = (100 - percent) * 2 * (above - 1) // (100 + percent)
+        differences = _differences(above - 1, above - 1, percent)
         # The lower the threshold, the fewer shingles a part holds and the more parts stay empty.
-        spare = differences * (100 - percent) ** 2 // 600
-        levels.append((least, differences, differences + 3 + spare))
+        levels.append((least, above, differences + 3 + differences * (100 - percent) // 120))
         least = above
     return levels
 
@@ -124,9 +131,10 @@ def prefix_keys(found: np.ndarray, percent: int, common: np.ndarray | None = Non
     levels = _levels(percent)
     own = next(i for i in range(len(levels)) if levels[i + 1][0] > n)
     for level in (own, own + 1):
-        least, differences, parts = levels[level]
+        least, above, parts = levels[level]
         if level > own and n * 100 < percent * least:
             break
+        differences = _differences(n, min(n * 100 // percent, above - 1), percent)
         for held in dealings:
             part = (_mixed(held + np.uint64(level)) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
@@ -164,6 +172,59 @@ def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
     return np.sort(np.array([r.shingle for r in most.collect()], dtype=np.int64).view(np.uint64))
 
 
+def sharing_keys(described: DataFrame) -> DataFrame:
+    """Enough pairs (``a``, ``b``) to connect all nodes that share a key.
+
+    ``described`` has a ``node`` and its ``keys`` in each row. Every batch of rows joins its
+    own nodes first and sends each key on once, so a key that very many nodes hold stays
+    small. Keys travel packed by hash range, many to a row.
+    """
+    total = described.agg(F.sum(F.size("keys"))).first()[0] or 0
+    ranges = total // KEYS_TOGETHER + 1
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            held = batch.drop_duplicates("node").sort_values("node")
+            if not held["keys"].map(len).sum():
+                continue
+            keys = np.concatenate(held["keys"].to_list()).view(np.uint64)
+            nodes = np.repeat(held["node"].to_numpy(), held["keys"].map(len))
+            once, links = _joined(keys, nodes)
+            keys, nodes = keys[once], nodes[once]
+            place = (keys % np.uint64(ranges)).astype(np.int64)
+            order = np.argsort(place, kind="stable")
+            cuts = np.flatnonzero(np.diff(place[order])) + 1
+            packed = [
+                (int(place[rows[0]]), False, keys[rows].tobytes(), nodes[rows].tobytes())
+                for rows in np.split(order, cuts)
+            ]
+            packed.append((int(place[0]), True, links[0].tobytes(), links[1].tobytes()))
+            yield pd.DataFrame(packed, columns=["place", "joined", "first", "second"])
+
+    def join(rows: pd.DataFrame) -> pd.DataFrame:
+        done, sent = rows[rows["joined"]], rows[~rows["joined"]]
+        keys = np.frombuffer(b"".join(sent["first"]), dtype=np.uint64)
+        nodes = np.frombuffer(b"".join(sent["second"]), dtype=np.int64)
+        _, links = _joined(keys, nodes)
+        known = [np.frombuffer(b"".join(done[side]), dtype=np.int64) for side in ("first", "second")]
+        return pd.DataFrame({"a": np.append(links[0], known[0]), "b": np.append(links[1], known[1])})
+
+    packed = described.select("node", "keys").mapInPandas(
+        pack, "place long, joined boolean, first binary, second binary"
+    )
+    return packed.groupBy("place").applyInPandas(join, "a long, b long").distinct()
+
+
+def _joined(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places of one holder of each key, in order, and the distinct links of all others to it."""
+    order = np.argsort(keys, kind="stable")
+    begins = np.append(True, np.diff(keys[order]) > 0)[: len(keys)]
+    holder = order[begins]
+    pairs = np.stack([nodes[order], nodes[holder][np.cumsum(begins) - 1]])
+    links = pairs[:, pairs[0] != pairs[1]]
+    return np.sort(holder), np.unique(links, axis=1) if links.size else links
+
+
 def _linked(sizes_a: np.ndarray, sizes_b: np.ndarray, shared: np.ndarray, percent: int) -> np.ndarray:
     either = sizes_a[:, None] + sizes_b[None, :] - shared
     return (100 * shared >= percent * either) & (shared > 0)
@@ -245,10 +306,7 @@ def near_groups(
     described = texts.mapInPandas(
         describe, f"doc_id {id_type}, n_shingles long, node long, keys array<long>"
     ).checkpoint()
-    holders = described.select("node", F.explode("keys").alias("key"))
-    first = F.min("node").over(Window.partitionBy("key"))
-    near = holders.withColumn("first", first).filter(F.col("node") != F.col("first"))
-    families = connected_components(near.select(F.col("node").alias("a"), F.col("first").alias("b")).distinct())
+    families = connected_components(sharing_keys(described))
     families = families.withColumnRenamed("component", "family").checkpoint()
     sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
 

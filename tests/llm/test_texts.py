@@ -173,6 +173,7 @@ def brute_groups(rows, words, percent):
 @pytest.mark.parametrize(("words", "percent", "aside"), [(3, 90, False), (5, 80, False), (5, 80, True)])
 def test_near_groups_miss_no_link(spark, words, percent, aside, monkeypatch):
     monkeypatch.setattr(near, "BLOCK", 20)  # so that families are split
+    monkeypatch.setattr(near, "KEYS_TOGETHER", 500)  # so that keys are dealt over many ranges
     rng = np.random.default_rng(7)
     base = [f"w{n}" for n in range(70)]
     rows = [r for r in ODD[:-1] if r[0] != 10]
