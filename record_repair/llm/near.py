@@ -172,6 +172,13 @@ def common_shingles(texts: DataFrame, words: int) -> np.ndarray:
     return np.sort(np.array([r.shingle for r in most.collect()], dtype=np.int64).view(np.uint64))
 
 
+def _few_rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same rows, 2,000 at a time, to hold fewer shingles at once."""
+    for batch in batches:
+        for first in range(0, len(batch), 2000):
+            yield batch.iloc[first : first + 2000]
+
+
 def sharing_keys(described: DataFrame) -> DataFrame:
     """Enough pairs (``a``, ``b``) to connect all nodes that share a key.
 
@@ -183,7 +190,7 @@ def sharing_keys(described: DataFrame) -> DataFrame:
     ranges = total // KEYS_TOGETHER + 1
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             held = batch.drop_duplicates("node").sort_values("node")
             if not held["keys"].map(len).sum():
                 continue
@@ -243,17 +250,19 @@ def family_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
         row = np.repeat(np.arange(n), sizes)
         order = np.argsort(column, kind="stable")
         column, row = column[order], row[order]
-        for first in range(0, len(tokens), 4096):
-            a, b = np.searchsorted(column, [first, first + 4096])
-            held = np.zeros((n, 4096), dtype=np.float32)
+        for first in range(0, len(tokens), 1024):
+            a, b = np.searchsorted(column, [first, first + 1024])
+            held = np.zeros((n, 1024), dtype=np.float32)
             held[row[a:b], column[a:b] - first] = 1.0
             shared += held @ held.T
-        shared = np.rint(shared).astype(np.int64)
-    linked = _linked(sizes, sizes, shared, percent)
+    # Some rows at a time, so that only the shared counts and the links are held for all pairs.
+    some = [slice(first, first + 100) for first in range(0, n, 100)]
+    linked = np.concatenate([_linked(sizes[rows], sizes, np.rint(shared[rows]).astype(np.int64), percent) for rows in some])
+    del shared
     np.fill_diagonal(linked, True)
     label = np.arange(n)
     while True:
-        new = np.where(linked, label[None, :], n).min(axis=1)
+        new = np.concatenate([np.where(linked[rows], label[None, :], n).min(axis=1) for rows in some])
         new = new[new]
         if (new == label).all():
             return label
@@ -292,7 +301,7 @@ def near_groups(
     common = common_shingles(texts, words) if set_common_aside else None
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+        for batch in _few_rows(batches):
             found = [shingles(text, words) for text in batch["text"]]
             yield pd.DataFrame(
                 {
