@@ -32,6 +32,9 @@ ORDERS = 5
 #: Sets of a family compared in one go; larger families are split into blocks of this many.
 BLOCK = 1000
 
+#: Shingles that up to so many sets of a family hold are counted pair by pair.
+FEW_HOLDERS = 32
+
 #: About so many sets of smaller families are compared in one task.
 TOGETHER = 200
 
@@ -237,28 +240,77 @@ def _linked(sizes_a: np.ndarray, sizes_b: np.ndarray, shared: np.ndarray, percen
     return (100 * shared >= percent * either) & (shared > 0)
 
 
+def _held_by_others(row: np.ndarray, column: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which entries (set ``row`` holds shingle ``column``) can matter to a link.
+
+    A set can only be linked if others hold at least ``percent`` per cent of its shingles.
+    Each set that goes can leave others with too few, so this is repeated until none goes.
+    """
+    useful = np.ones(len(row), dtype=bool)
+    while True:
+        holders = np.bincount(column[useful], minlength=column.max(initial=0) + 1)
+        useful &= holders[column] > 1
+        held = np.bincount(row[useful], minlength=len(sizes))
+        stays = useful & (100 * held >= percent * sizes)[row]
+        if stays.sum() == useful.sum():
+            return useful
+        useful = stays
+
+
+def _shared_counts(row: np.ndarray, column: np.ndarray, n: int) -> np.ndarray:
+    """How many shingles each two of ``n`` sets share; the diagonal has no meaning.
+
+    Entries are sorted by shingle, then by set. Shingles with few holders are counted pair
+    by pair, the others by multiplying matrices.
+    """
+    shared = np.zeros((n, n), dtype=np.float32)
+    _, place, holders = np.unique(column, return_inverse=True, return_counts=True)
+    few = holders[place] <= FEW_HOLDERS
+    rare, holder = column[few], row[few]
+    for step in range(1, FEW_HOLDERS):
+        same = np.flatnonzero(rare[step:] == rare[:-step])
+        if not len(same):
+            break
+        pairs, times = np.unique(holder[same] * n + holder[same + step], return_counts=True)
+        shared.ravel()[pairs] += times
+    shared += shared.T
+    _, column = np.unique(column[~few], return_inverse=True)
+    row = row[~few]
+    for first in range(0, int(column.max(initial=-1)) + 1, 1024):
+        a, b = np.searchsorted(column, [first, first + 1024])
+        held = np.zeros((n, 1024), dtype=np.float32)
+        held[row[a:b], column[a:b] - first] = 1.0
+        shared += held @ held.T
+    return shared
+
+
 def family_links(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the smallest place of a set that it is connected to by links within the list."""
-    n = len(sets)
     sizes = np.array([len(s) for s in sets])
-    if n == 2:
-        shared = np.full((2, 2), len(np.intersect1d(sets[0], sets[1], assume_unique=True)))
-        np.fill_diagonal(shared, sizes)
-    else:
-        shared = np.zeros((n, n), dtype=np.float32)
-        tokens, column = np.unique(np.concatenate(sets), return_inverse=True)
-        row = np.repeat(np.arange(n), sizes)
-        order = np.argsort(column, kind="stable")
-        column, row = column[order], row[order]
-        for first in range(0, len(tokens), 1024):
-            a, b = np.searchsorted(column, [first, first + 1024])
-            held = np.zeros((n, 1024), dtype=np.float32)
-            held[row[a:b], column[a:b] - first] = 1.0
-            shared += held @ held.T
+    label = np.arange(len(sets))
+    if len(sets) == 2:
+        shared = len(np.intersect1d(sets[0], sets[1], assume_unique=True))
+        if shared and 100 * shared >= percent * (sizes.sum() - shared):
+            label[1] = 0
+        return label
+    _, column = np.unique(np.concatenate(sets), return_inverse=True)
+    row = np.repeat(label, sizes)
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    useful = _held_by_others(row, column, sizes, percent)
+    compared, row = np.unique(row[useful], return_inverse=True)
+    if len(compared):
+        shared = _shared_counts(row, column[useful], len(compared))
+        label[compared] = compared[_smallest_linked(shared, sizes[compared], percent)]
+    return label
+
+
+def _smallest_linked(shared: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """For each set the smallest place of a set that it is connected to, from their shared counts."""
+    n = len(sizes)
     # Some rows at a time, so that only the shared counts and the links are held for all pairs.
     some = [slice(first, first + 100) for first in range(0, n, 100)]
     linked = np.concatenate([_linked(sizes[rows], sizes, np.rint(shared[rows]).astype(np.int64), percent) for rows in some])
-    del shared
     np.fill_diagonal(linked, True)
     label = np.arange(n)
     while True:
