@@ -2,12 +2,13 @@
 
 Two documents are linked if their sets of shingles have a Jaccard similarity of at
 least a threshold. To find every link without comparing all documents, shingles are
-dealt into parts by their hash, some more parts than two linked sets can have
-differences. So any linked pair has a part in which both hold the same shingles. Each
-part has several global orders of its own, and the first shingle under each is a
-prefix: linked documents share all prefixes of some part. The prefixes of a part are
-joined into one key, which intersects the filters of all orders before any two
-documents are compared.
+dealt into parts by their hash, more parts than half the differences that two linked
+sets can have. So any linked pair has a part with one difference at most. Each part has
+three pieces, and two of them hold the same shingles in both sets. Each two pieces have
+several global orders, and the first shingle under each is a prefix: linked documents
+share all prefixes of some two pieces. These are joined into one key, with a sum over
+the pieces, which intersects the filters of all orders before any two documents are
+compared.
 
 Documents that share a key, directly or through others, form a family. Within each
 family the whole sets are compared, so the links are exact.
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from record_repair.operators.components import connected_components
 from record_repair.plans.session import checkpoint_root
 
-#: Orders in each part whose first shingles must all agree.
-ORDERS = 5
+#: Orders of each two pieces whose first shingles must all agree.
+ORDERS = 3
 
 #: Sets of a family compared in one go; larger families are split into blocks of this many.
 BLOCK = 1000
@@ -109,19 +110,49 @@ def _levels(percent: int) -> list[tuple[int, int, int]]:
     levels, least = [], 1
     while least < 1 << 40:
         above = max(least + 1, least * 3 // 2)
-        differences = _differences(above - 1, above - 1, percent)
-        # The lower the threshold, the fewer shingles a part holds and the more parts stay empty.
-        levels.append((least, above, differences + 3 + differences * (100 - percent) // 120))
+        spoilt = _differences(above - 1, above - 1, percent) // 2
+        # The lower the threshold, the fewer shingles a piece holds and the more pieces stay empty.
+        empty = np.exp(-above / (3 * spoilt + 3))
+        levels.append((least, above, int((spoilt + 3) * (1 + 6 * empty**2))))
         least = above
     return levels
 
 
+def _joined_prefixes(held: np.ndarray, level: int, parts: int, enough: int) -> tuple[np.ndarray, bool]:
+    """Keys of the first parts of a set, up to the one that makes ``enough`` whole parts.
+
+    A part has three pieces and a key for each two of them. It is whole if none of
+    its keys is without shingles. Also tells if there were enough.
+    """
+    piece = (_mixed(held + np.uint64(level)) % np.uint64(3 * parts)).astype(np.int64)
+    order = np.argsort(piece, kind="stable")
+    piece, dealt = piece[order], held[order]
+    begins = np.flatnonzero(np.append(len(piece) > 0, piece[1:] != piece[:-1])[: len(piece)])
+    if not len(begins):
+        return held[:0], False
+    filled = np.zeros((parts, 3), dtype=bool)
+    filled.ravel()[piece[begins]] = True
+    whole = np.cumsum(filled.sum(axis=1) > 1)
+    used = min(int(np.searchsorted(whole, enough)) + 1, parts)
+
+    total = np.zeros((parts, 3), dtype=np.uint64)
+    total.ravel()[piece[begins]] = np.add.reduceat(_mixed(dealt ^ _ODD[5]), begins)
+    pairs = ([0, 0, 1], [1, 2, 2])
+    number = np.arange(3 * used, dtype=np.uint64).reshape(used, 3) + np.uint64(level << 44)
+    key = _mixed(number * _ODD[4] + total[:used, pairs[0]] + total[:used, pairs[1]])
+    for i in range(ORDERS):
+        first = np.full((parts, 3), np.iinfo(np.uint64).max, dtype=np.uint64)
+        first.ravel()[piece[begins]] = np.minimum.reduceat(dealt * _ODD[i], begins)
+        key = _mixed(key * _ODD[4] + np.minimum(first[:used, pairs[0]], first[:used, pairs[1]]))
+    return key[filled[:used, pairs[0]] | filled[:used, pairs[1]]], bool(whole[-1] >= enough)
+
+
 def prefix_keys(found: np.ndarray, percent: int, common: np.ndarray | None = None) -> np.ndarray:
-    """The joined prefixes of each part of a set of shingles.
+    """The joined prefixes of a set of shingles; linked sets have one in common.
 
-    A set is dealt out at the level of its size, and at the next one too if it can be
-    linked to a set there. Shingles in ``common`` (sorted) are left out at first. A set
-    with too few filled parts to be sure of one without differences is dealt out
+    A set is dealt out at the level of its size, and at each higher one where it can be
+    linked to a set. Shingles in ``common`` (sorted) are left out at first. A set
+    with too few whole parts to be sure of one with a single difference is dealt out
     again with them, and if that is not enough, has each single shingle as a key.
     """
     n, keys = len(found), []
@@ -133,22 +164,14 @@ def prefix_keys(found: np.ndarray, percent: int, common: np.ndarray | None = Non
         dealings = [found[common[near] != found], found]
     levels = _levels(percent)
     own = next(i for i in range(len(levels)) if levels[i + 1][0] > n)
-    for level in (own, own + 1):
-        least, above, parts = levels[level]
+    for level, (least, above, parts) in list(enumerate(levels))[own:]:
         if level > own and n * 100 < percent * least:
             break
-        differences = _differences(n, min(n * 100 // percent, above - 1), percent)
+        spoilt = _differences(n, min(n * 100 // percent, above - 1), percent) // 2
         for held in dealings:
-            part = (_mixed(held + np.uint64(level)) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(part, kind="stable")
-            part, dealt = part[order], held[order]
-            begins = np.flatnonzero(np.append(len(part) > 0, part[1:] != part[:-1])[: len(part)])
-            if len(begins):
-                key = (part[begins] + (level << 44)).astype(np.uint64)
-                for i in range(ORDERS):
-                    key = _mixed(key * _ODD[4] + np.minimum.reduceat(dealt * _ODD[i], begins))
-                keys.append(key)
-            if len(begins) > differences:
+            joined, sure = _joined_prefixes(held, level, parts, spoilt + 1)
+            keys.append(joined)
+            if sure:
                 break
         else:
             keys.append(_mixed(found ^ _ODD[5]))
