@@ -28,6 +28,7 @@ from record_repair.sinks import text as sink
 from record_repair.sources.framing import frame_records
 from record_repair.sources.lines import list_files, read_text_lines
 from record_repair.sources.parse import parse_records
+from record_repair.sources.zipped import read_zip_lines
 
 
 def events_from_records(records: DataFrame) -> DataFrame:
@@ -70,6 +71,10 @@ def _check_paths(spark: SparkSession, src: str, dst: str) -> None:
         raise ValueError(f"input {src} and output {dst} overlap")
 
 
+def _reader(zipped: bool):
+    return read_zip_lines if zipped else read_text_lines
+
+
 def clean_event_files(
     spark: SparkSession,
     src: str,
@@ -77,14 +82,17 @@ def clean_event_files(
     codec: str | None = "gzip",
     framing: str = "quotes",
     dialect: str = "compat",
+    zipped: bool = False,
 ) -> dict[str, int]:
-    """Simple mode: clean every plain file under ``src`` into ``dst``.
+    """Simple mode: clean every file under ``src`` into ``dst``.
+
+    With ``zipped`` the files are ZIP archives, and each member is a file.
 
     Raises ``FileNotFoundError`` before touching ``dst`` when ``src`` does
     not exist.
     """
     _check_paths(spark, src, dst)
-    classified = classify_lines(read_text_lines(spark, src), framing)
+    classified = classify_lines(_reader(zipped)(spark, src), framing)
     return write_clean(classified, dst, codec, dialect)
 
 
@@ -158,15 +166,21 @@ def backfill_event_files(
     codec: str | None = "gzip",
     framing: str = "quotes",
     dialect: str = "compat",
+    zipped: bool = False,
 ) -> RangeResult:
-    """Range mode over a landing root with ``part_time=<key>`` directories."""
+    """Range mode over a landing root with ``part_time=<key>`` directories.
+
+    With ``zipped`` the files are ZIP archives, and each member is a file.
+    """
     _check_paths(spark, src, dst)
     files = list_files(spark, src)
-    lines = range_lines(spark, src, files, start, end, grain)
+    lines = range_lines(spark, src, files, start, end, grain, zipped)
     return backfill(spark, lines, files, dst, start, end, grain, codec, framing, dialect)
 
 
-def range_lines(spark: SparkSession, src: str, files: DataFrame, start: str, end: str, grain: str) -> DataFrame:
+def range_lines(
+    spark: SparkSession, src: str, files: DataFrame, start: str, end: str, grain: str, zipped: bool = False
+) -> DataFrame:
     """Lines of the input directories a range visits, and of no other.
 
     ``files`` is the listing of ``src`` (:func:`list_files`); only the
@@ -177,7 +191,8 @@ def range_lines(spark: SparkSession, src: str, files: DataFrame, start: str, end
     dirs = sorted({r["part_time"] for r in select(files.select("part_time")).distinct().collect()})
     base = src.rstrip("/")
     paths = [f"{base}/part_time={d}" for d in dirs]
-    return read_text_lines(spark, src, paths) if paths else read_text_lines(spark, src).where(F.lit(False))
+    read = _reader(zipped)
+    return read(spark, src, paths) if paths else read(spark, src).where(F.lit(False))
 
 
 def scan_event_partitions(spark: SparkSession, src: str, start: str, end: str, grain: str = "day",

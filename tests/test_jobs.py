@@ -1,6 +1,7 @@
 """End-to-end jobs on small landing folders written by the tests."""
 
 import os
+import zipfile
 
 import pytest
 
@@ -101,3 +102,29 @@ def test_scan_event_partitions_prunes_by_key(spark, scratch):
     assert sorted(r.part_time for r in days.collect()) == ["20240309", "20240309", "2024030910"]
     hours = jobs.scan_event_partitions(spark, src, "2024-03-10T01:00", "2024-03-10T02:00", "hour")
     assert [r.part_time for r in hours.collect()] == ["2024031001"]
+
+
+def test_zipped_files_are_cleaned_like_plain_ones(spark, scratch):
+    src = os.path.join(scratch, "in")
+    folder = os.path.join(src, "part_time=2024030910")
+    os.makedirs(folder)
+    with zipfile.ZipFile(os.path.join(folder, "a.zip"), "w", zipfile.ZIP_DEFLATED) as archive:
+        archive.writestr("one.csv", f"{GOOD}\n{BAD_TYPE}\n")
+        archive.writestr("sub/two.csv", f"{GOOD}\n")
+        archive.writestr("none.csv", "")
+    # An archive that was damaged for the test: it is skipped.
+    with open(os.path.join(folder, "a.zip"), "rb") as fh:
+        content = bytearray(fh.read())
+    content[45] ^= 0xFF
+    with open(os.path.join(folder, "b.zip"), "wb") as fh:
+        fh.write(content)
+
+    counters = jobs.clean_event_files(spark, src, os.path.join(scratch, "out"), dialect="safe", zipped=True)
+    assert (counters["records_in"], counters["number_lines"], counters["invalid_event_type"]) == (3, 2, 1)
+
+    ranged = os.path.join(scratch, "ranged")
+    result = jobs.backfill_event_files(
+        spark, src, ranged, "2024-03-09T10:00", "2024-03-09T12:00", "hour", dialect="safe", zipped=True
+    )
+    assert (result.written, result.missing) == ({"2024030910"}, ["2024030911"])
+    assert sink.read_partitioned_lines(spark, ranged).count() == 2
