@@ -30,7 +30,7 @@ FORMS = {
 KINDS = [*FORMS, "secret"]
 
 #: A number from 0 to 255, with any leading zeros.
-BYTE = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 #: A word of 12 or more letters and digits, both present, with what is assigned to it.
 CANDIDATE = (

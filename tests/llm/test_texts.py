@@ -135,6 +135,7 @@ def test_personal_data_has_the_given_forms(spark, odd):
     texts = [
         "a@b.c_d@e.f x@y é a.b+c@d-e.f.g@h.i",
         "1.2.3.4.5.6.7.8 300.1.1.1 0001.2.3.004",
+        "10.0.0.1 192.168.0.7 0.0.0.0 00.1.000.00255 10.0.0256.1 0.0.0.300",
         "4111 1111 1111 1111 and 4111-1111-1111-1112-",
         "\U0001F600 +1 (415) 555-1234. +12 +123456789012345678",
         "9" * 3000 + "a." * 3000 + "@" + "b." * 3000,
