@@ -6,9 +6,9 @@ dealt into parts by their hash, more parts than half the differences that two li
 sets can have. So any linked pair has a part with one difference at most. Each part has
 three pieces, and two of them hold the same shingles in both sets. Each two pieces have
 several global orders, and the first shingle under each is a prefix: linked documents
-share all prefixes of some two pieces. These are joined into one key, with a sum over
-the pieces, which intersects the filters of all orders before any two documents are
-compared.
+share all prefixes of some two pieces. These are joined into one key, which intersects
+the filters of all orders before any two documents are compared. Other documents can
+share a key too; the more orders there are, the fewer do.
 
 Documents that share a key, directly or through others, form a family. Within each
 family the whole sets are compared, so the links are exact.
@@ -28,7 +28,7 @@ from record_repair.operators.components import connected_components
 from record_repair.plans.session import checkpoint_root
 
 #: Orders of each two pieces whose first shingles must all agree.
-ORDERS = 3
+ORDERS = 6
 
 #: Sets of a family compared in one go; larger families are split into blocks of this many.
 BLOCK = 1000
@@ -135,11 +135,9 @@ def _joined_prefixes(held: np.ndarray, level: int, parts: int, enough: int) -> t
     whole = np.cumsum(filled.sum(axis=1) > 1)
     used = min(int(np.searchsorted(whole, enough)) + 1, parts)
 
-    total = np.zeros((parts, 3), dtype=np.uint64)
-    total.ravel()[piece[begins]] = np.add.reduceat(_mixed(dealt ^ _ODD[5]), begins)
     pairs = ([0, 0, 1], [1, 2, 2])
     number = np.arange(3 * used, dtype=np.uint64).reshape(used, 3) + np.uint64(level << 44)
-    key = _mixed(number * _ODD[4] + total[:used, pairs[0]] + total[:used, pairs[1]])
+    key = _mixed(number * _ODD[4])
     for i in range(ORDERS):
         first = np.full((parts, 3), np.iinfo(np.uint64).max, dtype=np.uint64)
         first.ravel()[piece[begins]] = np.minimum.reduceat(dealt * _ODD[i], begins)

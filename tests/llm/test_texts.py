@@ -188,6 +188,15 @@ def test_near_groups_miss_no_link(spark, words, percent, aside, monkeypatch):
     assert near.near_groups(spark.createDataFrame([], SCHEMA), words, percent, set_common_aside=aside).count() == 0
 
 
+def test_only_first_shingles_make_keys():
+    found = np.unique(np.random.default_rng(8).integers(0, 1 << 63, 300).astype(np.uint64))
+    keys, _ = near._joined_prefixes(found, 0, 1, 1)
+    less = [near._joined_prefixes(np.delete(found, i), 0, 1, 1)[0] for i in range(len(found))]
+    # Each of the three pieces has one first shingle for each order.
+    changed = sum((other != keys).any() for other in less)
+    assert 0 < changed <= 3 * near.ORDERS
+
+
 def test_quality_tells_prose_from_junk(spark, odd, empty):
     rng = np.random.default_rng(3)
     some = PROSE.split()
