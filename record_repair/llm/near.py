@@ -53,8 +53,8 @@ _ODD = np.array(
     dtype=np.uint64,
 )
 
-#: Bytes of white space are 0 and capitals A to Z are lowered; all others stay.
-_PLAIN = np.arange(256, dtype=np.uint64)
+#: Bytes of white space are 0; all others count from 1, with capitals A to Z lowered.
+_PLAIN = np.arange(1, 257, dtype=np.uint64)
 _PLAIN[65:91] += 32
 _PLAIN[[9, 10, 11, 12, 13, 32]] = 0
 

@@ -188,6 +188,12 @@ def test_near_groups_miss_no_link(spark, words, percent, aside, monkeypatch):
     assert near.near_groups(spark.createDataFrame([], SCHEMA), words, percent, set_common_aside=aside).count() == 0
 
 
+def test_only_white_space_ends_words():
+    # Made-up texts with the character U+0000.
+    assert [len(near.shingles(text, 1)) for text in ("\0", "a\0b c", "a\tb\x0bc")] == [1, 2, 3]
+    assert near.shingles("a\0B", 1) == near.shingles("A\0b", 1) != near.shingles("ab", 1)
+
+
 def test_only_first_shingles_make_keys():
     found = np.unique(np.random.default_rng(8).integers(0, 1 << 63, 300).astype(np.uint64))
     keys, _ = near._joined_prefixes(found, 0, 1, 1)
