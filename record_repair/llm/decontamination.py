@@ -195,7 +195,7 @@ def find_contamination(
 ) -> DataFrame:
     """Benchmark passages of ten words or more in each document.
 
-    Returns ``doc_id``, ``n_words``, ``n_hit`` (words inside shared passages),
+    Returns ``doc_id``, ``copy`` (a hash of the text), ``n_words``, ``n_hit`` (words inside shared passages),
     ``passages`` (``start`` and ``end`` by word, end exclusive, sorted; they may
     overlap), ``items`` (the ids of the items, as sorted strings) and
     ``contaminated``. An item of fewer than ten words counts where all its words
@@ -227,6 +227,7 @@ def find_contamination(
         )
         .select(
             "doc_id",
+            "copy",
             "n_words",
             _covered(F.col("passages")).cast("long").alias("n_hit"),
             "passages",

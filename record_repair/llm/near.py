@@ -45,7 +45,7 @@ KEYS_TOGETHER = 1_000_000
 #: Shingles set aside as common at most (some 2 MB).
 COMMON = 200_000
 
-#: Up to so many ids are sent to every executor (some 100 MB at most).
+#: Up to so many ids with a hash of their text are sent to every executor (some 200 MB at most).
 SENT_WHOLE = 2_000_000
 
 _ODD = np.array(
@@ -366,9 +366,22 @@ def near_groups(
     hashes; texts are never shuffled unless more than ``SENT_WHOLE`` documents are in
     families.
     """
-    spark = documents.sparkSession
-    checkpoint_root(spark)
-    texts = documents.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    rows = _grouped_rows(documents, words, percent, id_col, text_col, set_common_aside)
+    return rows.select("doc_id", "n_shingles", "component_id")
+
+
+def _grouped_rows(
+    documents: DataFrame, words: int, percent: int, id_col: str, text_col: str, set_common_aside: bool
+) -> DataFrame:
+    """:func:`near_groups` with ``copy``, the text's hash, and ``stays``.
+
+    Of each group, ``stays`` holds for one id and text, with the smallest id. It holds for
+    all documents without words.
+    """
+    checkpoint_root(documents.sparkSession)
+    texts = documents.select(
+        F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("copy")
+    )
     id_type = texts.schema["doc_id"].dataType.simpleString()
 
     common = common_shingles(texts, words) if set_common_aside else None
@@ -379,6 +392,7 @@ def near_groups(
             yield pd.DataFrame(
                 {
                     "doc_id": batch["doc_id"],
+                    "copy": batch["copy"],
                     "n_shingles": [len(s) for s in found],
                     "node": [_set_hash(s) for s in found],
                     "keys": [prefix_keys(s, percent, common).view(np.int64) for s in found],
@@ -386,23 +400,27 @@ def near_groups(
             )
 
     described = texts.mapInPandas(
-        describe, f"doc_id {id_type}, n_shingles long, node long, keys array<long>"
+        describe, f"doc_id {id_type}, copy long, n_shingles long, node long, keys array<long>"
     ).checkpoint()
     families = connected_components(sharing_keys(described))
     families = families.withColumnRenamed("component", "family").checkpoint()
     sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
 
-    holder = described.groupBy("node").agg(F.min("doc_id").alias("holder"))
+    # The smallest id and a text that it has; null only if all ids are.
+    smallest_id = F.min("doc_id").alias("smallest")
+    its_copy = F.coalesce(F.min_by("copy", "doc_id"), F.min("copy")).alias("smallest_copy")
+    is_smallest = F.col("doc_id").eqNullSafe(F.col("smallest")) & (F.col("copy") == F.col("smallest_copy"))
+
+    holder = described.groupBy("node").agg(smallest_id, its_copy)
     members = holder.join(families, "node").join(sizes, "family")
     in_families = families.count()
     if in_families <= SENT_WHOLE:
         members = F.broadcast(members)
-    chosen = texts.join(members, F.col("doc_id") == F.col("holder")).select(
-        "family", "members", "node", "text"
-    )
+    chosen = texts.join(members, is_smallest).select("family", "members", "node", "text")
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
+            batch = batch.drop_duplicates("node")
             batch["shingles"] = [shingles(text, words).tobytes() for text in batch.pop("text")]
             yield batch
 
@@ -410,13 +428,15 @@ def near_groups(
     links = _links_in_families(sets, in_families // TOGETHER + 1, percent)
     groups = connected_components(links).withColumnRenamed("component", "group")
 
-    grouped = described.select("doc_id", "n_shingles", "node").join(groups, "node", "left")
+    grouped = described.select("doc_id", "copy", "n_shingles", "node").join(groups, "node", "left")
     whole = F.coalesce("group", "node")
-    smallest = grouped.groupBy(whole.alias("whole")).agg(F.min("doc_id").alias("smallest"))
+    smallest = grouped.groupBy(whole.alias("whole")).agg(smallest_id, its_copy)
     return grouped.join(smallest, whole == F.col("whole")).select(
         "doc_id",
+        "copy",
         "n_shingles",
         F.when(F.col("n_shingles") > 0, F.col("smallest")).otherwise(F.col("doc_id")).alias("component_id"),
+        ((F.col("n_shingles") == 0) | is_smallest).alias("stays"),
     )
 
 
@@ -444,7 +464,8 @@ def _links_in_families(sets: DataFrame, tasks: int, percent: int) -> DataFrame:
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, family in rows.groupby("family"):
+        # Rows that repeat an id and a text are one set.
+        for _, family in rows.drop_duplicates("node").groupby("family"):
             nodes = family["node"].to_numpy()
             label = family_links([np.frombuffer(s, dtype=np.uint64) for s in family["shingles"]], percent)
             joined = label != np.arange(len(label))
@@ -455,17 +476,35 @@ def _links_in_families(sets: DataFrame, tasks: int, percent: int) -> DataFrame:
 
 
 def keep_one_of_each(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest id stays."""
-    groups = near_groups(documents, words, percent, set_common_aside=True)
-    return without_ids(documents, groups.filter(F.col("doc_id") != F.col("component_id")))
+    """The documents without near copies: of each group one with the smallest id stays.
 
+    Of rows that agree on id and text one stays too. Rows without an id and without words
+    all stay, as nothing tells whether they are the same document.
+    """
+    rows = _grouped_rows(documents, words, percent, "doc_id", "text", set_common_aside=True)
+    found = rows.groupBy("doc_id", "copy").agg(
+        F.max("stays").alias("stays"), F.max("n_shingles").alias("n_shingles"), F.count(F.lit(1)).alias("rows")
+    )
+    repeated = (F.col("rows") > 1) & (F.col("doc_id").isNotNull() | (F.col("n_shingles") > 0))
+    found = found.filter(~F.col("stays") | repeated).checkpoint()
+    rest = without_rows(documents, found)
+    once = found.filter("stays")
+    if once.isEmpty():
+        return rest
+    return rest.unionByName(_by_row(documents, once, "left_semi").dropDuplicates(["doc_id", "text"]))
 
-def without_ids(documents: DataFrame, dropped: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """``documents`` without the ids in ``dropped``, which is worked out once.
 
-    Rows with a null id stay. Texts are only shuffled if more than ``SENT_WHOLE`` ids
-    are dropped.
+def without_rows(documents: DataFrame, dropped: DataFrame) -> DataFrame:
+    """``documents`` without the rows in ``dropped``, which is worked out once.
+
+    ``dropped`` names rows by ``doc_id``, which may be null, and ``copy``, the hash of their text.
     """
     checkpoint_root(documents.sparkSession)
-    ids = dropped.select(F.col("doc_id").alias(id_col)).distinct().checkpoint()
-    return documents.join(F.broadcast(ids) if ids.count() <= SENT_WHOLE else ids, id_col, "left_anti")
+    return _by_row(documents, dropped.select("doc_id", "copy").distinct().checkpoint(), "left_anti")
+
+
+def _by_row(documents: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """Join by id and text hash. Texts are only shuffled if there are more than ``SENT_WHOLE`` ``rows``."""
+    named = rows.select(F.col("doc_id").alias("_id"), F.col("copy").alias("_copy"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_copy"))
+    return documents.join(F.broadcast(named) if rows.count() <= SENT_WHOLE else named, same, how)

@@ -188,6 +188,20 @@ def test_near_groups_miss_no_link(spark, words, percent, aside, monkeypatch):
     assert near.near_groups(spark.createDataFrame([], SCHEMA), words, percent, set_common_aside=aside).count() == 0
 
 
+def test_rows_that_repeat_an_id_are_judged_by_their_text(spark):
+    other = " ".join(f"w{n}" for n in range(40))
+    rows = [(1, PROSE), (1, other), (2, PROSE + " "), (3, other.upper()), (None, PROSE + "\n")]
+    rows += [(4, "one text"), (4, "one text"), (5, None), (5, None), (None, ""), (None, "")]
+    documents = spark.createDataFrame(rows, SCHEMA)
+    kept = near.keep_one_of_each(documents).collect()
+    want = [(1, PROSE), (1, other), (4, "one text"), (5, None), (None, ""), (None, "")]
+    assert Counter(map(tuple, kept)) == Counter(want)
+    benchmark = spark.createDataFrame([(1, PROSE)], "item_id long, text string")
+    found = decontamination.find_contamination(documents, benchmark).filter("contaminated")
+    clean = near.without_rows(documents, found).collect()
+    assert Counter(map(tuple, clean)) == Counter(r for r in rows if PROSE not in (r[1] or ""))
+
+
 def test_only_white_space_ends_words():
     # Made-up texts with the character U+0000.
     assert [len(near.shingles(text, 1)) for text in ("\0", "a\0b c", "a\tb\x0bc")] == [1, 2, 3]
