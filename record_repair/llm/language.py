@@ -129,15 +129,16 @@ def language_spans(text: str | None, model: LanguageModel) -> list[tuple[int, in
 def fit_languages(documents: DataFrame, known: Column, text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Train on documents for which ``known`` holds, about ``TRAINED_ON`` of each language.
 
-    Documents are drawn by a hash of their text. Only those drawn reach the driver.
+    Documents are drawn by a hash of their text. Only those drawn reach the driver, and
+    of equal texts only one, so that a text with very many copies does not outweigh the rest.
     """
     labelled = documents.filter(known & F.col(lang_col).isNotNull() & F.col(text_col).isNotNull())
-    rows = {r[0]: r[1] for r in labelled.groupBy(lang_col).count().collect()}
+    rows = {r[0]: r[1] for r in labelled.groupBy(lang_col).agg(F.approx_count_distinct(text_col)).collect()}
     if not rows:
         return train_languages([], [])
     share = F.create_map(*(F.lit(x) for k, n in rows.items() for x in (k, min(1.0, TRAINED_ON / n))))
-    drawn = F.pmod(F.xxhash64(text_col), F.lit(1_000_000)) < share[F.col(lang_col)] * 1_000_000
-    found = labelled.filter(drawn).select(text_col, lang_col).collect()
+    drawn = F.xxhash64(text_col) / 2.0**64 + 0.5 <= share[F.col(lang_col)]
+    found = labelled.filter(drawn).select(text_col, lang_col).distinct().collect()
     return train_languages([r[0] for r in found], [r[1] for r in found])
 
 

@@ -244,6 +244,13 @@ def test_languages_of_mixed_texts(spark, odd):
     assert (found[1], found[2], found[5], found[9]) == ("und", "und", "en", "ru")
 
 
+def test_copies_of_a_text_train_once(spark, monkeypatch):
+    monkeypatch.setattr(language, "train_languages", lambda texts, languages: Counter(zip(texts, languages)))
+    rows = [(i, PROSE if i % 3 else f"{PROSE} {i}", "en") for i in range(300)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language.fit_languages(documents, F.lit(True)) == {(text, "en"): 1 for _, text, _ in rows}
+
+
 def test_best_sequence_is_the_best_of_all():
     rng = np.random.default_rng(1)
     for _ in range(50):
