@@ -16,7 +16,7 @@ from operator import eq
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 #: Buckets that pairs of neighbouring bytes are hashed into.
@@ -133,6 +133,11 @@ def train_scorer(x: np.ndarray, label: np.ndarray, steps: int = 400) -> np.ndarr
 KEEP_ALL = QualityModel({}, np.array([0.0] * (BUCKETS + len(LIMITS)) + [1.0]))
 
 
+def drawn(share: float, *columns: str | Column) -> Column:
+    """Whether a hash of ``columns`` lies in the first ``share`` (0 to 1) of all hashes."""
+    return F.xxhash64(*columns) / 2.0**64 + 0.5 <= share
+
+
 def fit_quality_model(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> QualityModel:
     """Estimate the labellers over all documents and train the scorer on about ``TRAINED_ON``.
 
@@ -157,7 +162,6 @@ def fit_quality_model(documents: DataFrame, id_col: str = "doc_id", text_col: st
     label, accuracy = estimate_labels(votes, counts)
 
     share = min(1.0, TRAINED_ON / counts.sum())
-    drawn = F.pmod(F.xxhash64(id_col, F.length(text_col)), F.lit(1_000_000)) < int(share * 1_000_000)
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -169,15 +173,14 @@ def fit_quality_model(documents: DataFrame, id_col: str = "doc_id", text_col: st
                 }
             )
 
-    rows = (
-        documents.filter(drawn)
-        .select(F.col(text_col).alias("text"))
-        .mapInPandas(describe, "votes array<int>, x binary")
-        .collect()
-    )
+    def described(some: DataFrame) -> list[Row]:
+        texts = some.select(F.col(text_col).alias("text"))
+        return texts.mapInPandas(describe, "votes array<int>, x binary").collect()
+
+    # Rows that agree on id and length are drawn together; if all do, that can be none.
+    rows = described(documents.filter(drawn(share, id_col, F.length(text_col))))
+    rows = rows or described(documents.limit(TRAINED_ON))
     known = {tuple(v): chance for v, chance in zip(votes.tolist(), label, strict=True)}
-    if not rows:
-        return KEEP_ALL
     x = np.stack([np.frombuffer(r["x"], dtype=np.float16) for r in rows]).astype(np.float64)
     weights = train_scorer(x, np.array([known[tuple(r["votes"])] for r in rows]))
     return QualityModel(dict(zip(LABELLERS, map(tuple, accuracy.tolist()), strict=True)), weights)

@@ -233,6 +233,14 @@ def test_quality_tells_prose_from_junk(spark, odd, empty):
     assert quality.keep_prose(empty).count() == 0
 
 
+def test_scorer_is_trained_however_small_the_share(spark, monkeypatch):
+    assert 0 < spark.range(20_000_000).filter(quality.drawn(5e-7, "id")).count() < 30
+    assert spark.range(1000).filter(quality.drawn(1.0, "id")).count() == 1000
+    monkeypatch.setattr(quality, "TRAINED_ON", 1)
+    same = spark.createDataFrame([(1, PROSE)] * 1000, SCHEMA)
+    assert quality.fit_quality_model(same) is not quality.KEEP_ALL
+
+
 def test_languages_of_mixed_texts(spark, odd):
     english, spanish = "the house and the garden with the old tree ", "la casa y el jardín con los árboles viejos "
     model = language.train_languages([english * 20, spanish * 20, "привет мир " * 20], ["en", "es", "ru"])
