@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from record_repair.llm import decontamination, language, near, packing, personal, quality, sharding, toxicity
+from record_repair.llm import decontamination, language, lexical, near, packing, personal, quality, sharding
+from record_repair.llm import token_files, toxicity
+from record_repair.plans.session import fresh_dir
 
 
 def _fold(folds: int) -> Column:
@@ -69,3 +73,18 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share nine in ten of their three-word shingles."""
     return near.near_groups(spark.read.parquet(f"{root}/documents.parquet"), words=3, percent=90)
+
+
+def document_token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """The token ids of all documents, written to files and read back: place, number and checksum."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = fresh_dir(spark, "token-ids")
+    token_files.write_token_ids(spark.read.parquet(f"{root}/documents.parquet"), path, tokenizer, end_id=2)
+    return token_files.token_digests(spark, path)
+
+
+def ranked_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return lexical.rank_documents(
+        spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/benchmark.parquet")
+    )
