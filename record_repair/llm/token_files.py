@@ -12,9 +12,11 @@ from __future__ import annotations
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +25,11 @@ from tokenizers import Tokenizer
 #: Rows for which an ORC file has one entry in its row index and one Bloom filter.
 ROW_GROUP = 1_000
 
-#: Pieces of text whose ids a Python worker remembers before it starts anew.
-REMEMBERED = 500_000
+#: Pieces of text whose ids a Python worker remembers before it forgets those that it seldom used.
+REMEMBERED = 1_000_000
 
-#: Characters of text that are encoded together.
-TOGETHER = 8_000_000
+#: Bytes of text that are encoded together.
+TOGETHER = 4_000_000
 
 #: Texts that tell whether white space only separates what a tokenizer encodes.
 _PROBES = ("a b", "a  b", " a b ", "A, b.\n\nc", "1 2\t3", "'s  x-y")
@@ -47,54 +49,70 @@ def white_space_separates(tokenizer: Tokenizer) -> bool:
     return all(ids(t) == [i for piece in t.replace("\n", " ").split(" ") for i in ids(piece)] for t in _PROBES)
 
 
+class _Places(dict):
+    """Numbers pieces of text in the order in which they are first looked up."""
+
+    def __missing__(self, piece: str) -> int:
+        self[piece] = place = len(self)
+        return place
+
+
 class Encoder:
-    """Encodes texts, and each distinct piece of text only once where white space separates pieces."""
+    """Encodes texts; where white space separates pieces, mostly by looking up pieces it has encoded before."""
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.by_piece = white_space_separates(self.tokenizer)
-        self._forget()
-
-    def _forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.lengths = np.empty(0, dtype=np.int64)
-        self.starts = np.empty(0, dtype=np.int64)
+        #: The place of each known piece; by place, the blocks that used it, its number of ids and where they start in the pool.
+        self.places = _Places()
+        self.uses = self.lengths = self.starts = np.empty(0, dtype=np.int64)
         self.pool = np.empty(0, dtype=np.int32)
 
     def _encode_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The length of each text's ids, and the ids of all texts."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        ids = np.fromiter((i for f in found for i in f), dtype=np.int32, count=int(lengths.sum()))
-        return lengths, ids
-
-    def _remember(self, pieces: list[str]) -> None:
-        lengths, ids = self._encode_all(pieces)
-        starts = len(self.pool) + np.cumsum(lengths) - lengths
-        self.known.update(zip(pieces, range(len(self.known), len(self.known) + len(pieces))))
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.starts = np.concatenate([self.starts, starts])
-        self.pool = np.concatenate([self.pool, ids])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return lengths, np.fromiter(chain.from_iterable(found), dtype=np.int32, count=int(lengths.sum()))
+
+    def _forget(self) -> None:
+        """Keep the pieces that were used most, half of ``REMEMBERED`` at most."""
+        least = 2
+        while np.count_nonzero(self.uses >= least) > REMEMBERED // 2:
+            least *= 2
+        kept = np.flatnonzero(self.uses >= least)
+        pieces = list(self.places)
+        self.places = _Places(zip((pieces[k] for k in kept), range(len(kept))))
+        self.pool = _stretches(self.pool, self.starts[kept], self.lengths[kept])
+        self.lengths = self.lengths[kept]
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.uses = np.zeros(len(kept), dtype=np.int64)
+
+    def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The number of ids of each text, and the ids of all texts one after another."""
         if not self.by_piece:
-            return self._encode_all(texts)
-        pieces = [t.replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > REMEMBERED:
+            return self._encode_all(texts.to_pylist())
+        if len(self.places) > REMEMBERED:
             self._forget()
-        new = set().union(*pieces).difference(self.known)
-        if new:
-            self._remember(list(new))
-        per_text = np.fromiter(map(len, pieces), dtype=np.int64, count=len(pieces))
-        known = self.known
-        codes = np.fromiter((known[p] for ps in pieces for p in ps), dtype=np.int64, count=int(per_text.sum()))
-        lengths = self.lengths[codes]
-        ends = np.cumsum(lengths)
-        shift = self.starts[codes] - (ends - lengths)
-        ids = self.pool[np.repeat(shift, lengths) + np.arange(int(lengths.sum()))]
-        bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)])]
-        return np.diff(bounds), ids
+        pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        coded = pieces.values.dictionary_encode()
+        known, distinct = len(self.places), coded.dictionary.to_pylist()
+        places = np.fromiter(map(self.places.__getitem__, distinct), dtype=np.int64, count=len(distinct))
+        if len(self.places) > known:
+            lengths, ids = self._encode_all(list(islice(self.places, known, None)))
+            self.starts = np.concatenate([self.starts, len(self.pool) + np.cumsum(lengths) - lengths])
+            self.lengths = np.concatenate([self.lengths, lengths])
+            self.pool = np.concatenate([self.pool, ids])
+            self.uses = np.concatenate([self.uses, np.zeros(len(lengths), dtype=np.int64)])
+        self.uses[places] += 1
+        places = places[coded.indices.to_numpy()]
+        lengths = self.lengths[places]
+        bounds = np.concatenate([[0], np.cumsum(lengths)])[pieces.offsets.to_numpy()]
+        return np.diff(bounds), _stretches(self.pool, self.starts[places], lengths)
+
+
+def _stretches(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The stretches of ``values`` with these starts and lengths, one after another."""
+    return values[np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(int(lengths.sum()))]
 
 
 @lru_cache(maxsize=1)
@@ -103,16 +121,11 @@ def encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
-def _blocks(texts: list[str]) -> Iterator[tuple[int, int]]:
-    """Bounds of runs of texts of about ``TOGETHER`` characters."""
-    start = size = 0
-    for at, text in enumerate(texts):
-        size += len(text)
-        if size >= TOGETHER:
-            yield start, at + 1
-            start, size = at + 1, 0
-    if start < len(texts):
-        yield start, len(texts)
+def _blocks(texts: pa.StringArray) -> Iterator[tuple[int, int]]:
+    """Bounds of runs of texts of about ``TOGETHER`` bytes."""
+    run = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // TOGETHER
+    starts = np.flatnonzero(np.diff(run, prepend=-1))
+    return zip(starts.tolist(), [*starts[1:].tolist(), len(texts)])
 
 
 def _encode_part(definition, end_id: int) -> Callable:
@@ -121,9 +134,9 @@ def _encode_part(definition, end_id: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, part, offset = encoder(definition.value).encode, TaskContext.get().partitionId(), 0
         for batch in batches:
-            texts = batch.column(1).to_pylist()
+            texts = batch.column(1)
             for start, stop in _blocks(texts):
-                lengths, ids = encode(texts[start:stop])
+                lengths, ids = encode(texts.slice(start, stop - start))
                 ends = np.cumsum(lengths)
                 ids = np.insert(ids, ends, end_id)
                 ends = ends + np.arange(1, len(ends) + 1)
