@@ -26,10 +26,10 @@ from tokenizers import Tokenizer
 ROW_GROUP = 1_000
 
 #: Pieces of text whose ids a Python worker remembers before it forgets those that it seldom used.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 
 #: Bytes of text that are encoded together.
-TOGETHER = 4_000_000
+TOGETHER = 2_000_000
 
 #: Texts that tell whether white space only separates what a tokenizer encodes.
 _PROBES = ("a b", "a  b", " a b ", "A, b.\n\nc", "1 2\t3", "'s  x-y")
@@ -95,7 +95,7 @@ class Encoder:
             self._forget()
         pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = pieces.values.dictionary_encode()
-        known, distinct = len(self.places), coded.dictionary.to_pylist()
+        known, distinct = len(self.places), coded.dictionary.to_numpy(zero_copy_only=False)
         places = np.fromiter(map(self.places.__getitem__, distinct), dtype=np.int64, count=len(distinct))
         if len(self.places) > known:
             lengths, ids = self._encode_all(list(islice(self.places, known, None)))
