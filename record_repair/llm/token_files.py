@@ -9,6 +9,7 @@ the token stream.
 
 from __future__ import annotations
 
+import os
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -31,8 +32,11 @@ REMEMBERED = 500_000
 #: Bytes of text that are encoded together.
 TOGETHER = 2_000_000
 
-#: Texts that tell whether white space only separates what a tokenizer encodes.
-_PROBES = ("a b", "a  b", " a b ", "A, b.\n\nc", "1 2\t3", "'s  x-y")
+#: A punctuation mark between a letter and a space; words recur more often without it.
+_MARK, _APART = r"([A-Za-zÀ-ÖØ-öø-ɏ])([,.;:!?]) ", r"\1 \2 "
+
+#: Texts that tell whether white space and marks after words only separate what a tokenizer encodes.
+_PROBES = ("a b", "a  b", " a b ", "A, b. é! d? \n\nc; Word: x", "1 2\t3", "'s  x-y.")
 
 WRITTEN = "doc_id long, part int, offset long, n_tokens long, ids array<int>"
 _WRITTEN = pa.schema(
@@ -40,13 +44,20 @@ _WRITTEN = pa.schema(
 )
 
 
-def white_space_separates(tokenizer: Tokenizer) -> bool:
-    """True if a text's ids are those of its pieces between spaces, one after another."""
+def split_pieces(texts: pa.StringArray) -> pa.ListArray:
+    """The pieces of each text between spaces and line feeds, marks after words by themselves."""
+    texts = pc.replace_substring(texts, "\n", " ")
+    return pc.split_pattern(pc.replace_substring_regex(texts, _MARK, _APART), " ")
+
+
+def encodes_by_piece(tokenizer: Tokenizer) -> bool:
+    """True if a text's ids are those of its pieces, one after another."""
 
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    return all(ids(t) == [i for piece in t.replace("\n", " ").split(" ") for i in ids(piece)] for t in _PROBES)
+    pieces = split_pieces(pa.array(_PROBES)).to_pylist()
+    return all(ids(text) == [i for piece in found for i in ids(piece)] for text, found in zip(_PROBES, pieces))
 
 
 class _Places(dict):
@@ -58,11 +69,13 @@ class _Places(dict):
 
 
 class Encoder:
-    """Encodes texts; where white space separates pieces, mostly by looking up pieces it has encoded before."""
+    """Encodes texts; if it can do so piece by piece, mostly by looking up pieces it has encoded before."""
 
     def __init__(self, definition: str):
+        # Spark gives each task a core of its own; threads of the tokenizer would only compete.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.by_piece = white_space_separates(self.tokenizer)
+        self.by_piece = encodes_by_piece(self.tokenizer)
         #: The place of each known piece; by place, the blocks that used it, its number of ids and where they start in the pool.
         self.places = _Places()
         self.uses = self.lengths = self.starts = np.empty(0, dtype=np.int64)
@@ -93,7 +106,7 @@ class Encoder:
             return self._encode_all(texts.to_pylist())
         if len(self.places) > REMEMBERED:
             self._forget()
-        pieces = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        pieces = split_pieces(texts)
         coded = pieces.values.dictionary_encode()
         known, distinct = len(self.places), coded.dictionary.to_numpy(zero_copy_only=False)
         places = np.fromiter(map(self.places.__getitem__, distinct), dtype=np.int64, count=len(distinct))

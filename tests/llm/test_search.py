@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.orc as orc
 import pytest
 from pyspark.sql import functions as F
@@ -51,6 +52,21 @@ def test_token_ids_equal_the_tokenizers(spark, scratch, name):
     assert digests == Counter((r.start, zlib.crc32(struct.pack(f"<{len(r.ids)}I", *r.ids))) for r in got)
 
 
+def test_encoding_by_pieces_equals_encoding_whole_texts(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED", 300)
+    draw = np.random.default_rng(8)
+    parts = list("aéßIzЖ词0Ⅷ ..,;:!?''\n\t   ") + ["\u0307", "\u0301", "'ll", "the ", "\xa0", "\x1e", "word, ", "'s. "]
+    texts = ["".join(draw.choice(parts, draw.integers(0, 60))) for _ in range(3_000)]
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        encoder = token_files.Encoder(file.read())
+    assert encoder.by_piece
+    for start in range(0, len(texts), 100):
+        lengths, ids = encoder.encode(pa.array(texts)[start : start + 100])
+        expected = [e.ids for e in encoder.tokenizer.encode_batch(texts[start : start + 100], add_special_tokens=False)]
+        assert lengths.tolist() == [len(e) for e in expected]
+        assert ids.tolist() == [i for e in expected for i in e]
+
+
 def test_token_files_can_be_pruned_and_read_in_stripes(spark, scratch):
     documents = spark.range(0, 40_000, 2).select(F.col("id").alias("doc_id"), F.lit("some words " * 20).alias("text"))
     path = f"{scratch}/ids"
