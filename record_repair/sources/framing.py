@@ -13,6 +13,10 @@ sorted back into file order.
 
 One stray quote can make a single record swallow the rest of a file. Such a
 record is returned whole, like any other.
+
+Spark's text reader drops a byte-order mark (U+FEFF) at the start of a file. Lines
+that carry their file's size get it back: the file then holds two or three bytes
+more than its lines and line ends.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from record_repair.schema import RECORD_START_PATTERN
 
 RECORD_COLUMNS = ["file_id", "record_no", "n_lines", "raw"]
 
+BYTE_ORDER_MARK = "\ufeff"
+
 
 def _local_pass(lines: DataFrame, carry: list[str]) -> DataFrame:
     """Drop copied lines and add running sums inside each (file, chunk).
@@ -90,6 +96,7 @@ def _chunk_offsets(local: DataFrame, carry: list[str]) -> DataFrame:
         .withColumn("_ends_before", F.coalesce(F.sum("_E").over(wc), F.lit(0)))
         .withColumn("_bytes_before", F.coalesce(F.sum("_B").over(wc), F.lit(0)))
         .withColumn("_starts_before", F.coalesce(F.sum("_S").over(wc), F.lit(0)))
+        .withColumn("_bytes", F.sum("_B").over(Window.partitionBy("file_id", *carry)))
     )
     # Absolute offset of the last record start in each chunk, then the
     # latest such offset over all earlier chunks.
@@ -100,7 +107,7 @@ def _chunk_offsets(local: DataFrame, carry: list[str]) -> DataFrame:
         .withColumn("_start_q", F.max("_lq").over(wc))
         .withColumn("_start_s", F.max("_lsx").over(wc))
         .select("file_id", "chunk", *carry, "_P", "_ends_before", "_bytes_before", "_starts_before",
-                "_start_q", "_start_s")
+                "_start_q", "_start_s", "_bytes")
     )
 
 
@@ -108,13 +115,20 @@ def numbered_lines(lines: DataFrame, framing: str = "quotes", carry: tuple[str,
     """Every line with the number of the record it belongs to.
 
     Adds ``record_no`` (from 1 in file order), ``byte_start`` (the offset of
-    the line's first byte in its file) and ``record_offset`` (bytes from the
-    start of its record to the line).
+    the line's first byte in its file, not counting a byte-order mark that the
+    reader dropped) and ``record_offset`` (bytes from the start of its record to
+    the line).
     """
     carry = [c for c in carry if c in lines.columns]
-    local = _local_pass(lines, carry)
-    offsets = _chunk_offsets(local, carry)
-    joined = local.join(offsets, ["file_id", "chunk", *carry])
+    sized = [c for c in ("file_size",) if c in lines.columns]
+    local = _local_pass(lines, carry + sized)
+    offsets = _chunk_offsets(local, carry + sized)
+    joined = local.join(offsets, ["file_id", "chunk", *carry, *sized])
+    line = F.col("line")
+    if sized:
+        first = (F.col("chunk") == 0) & (F.col("_bb") == 0)
+        lost_mark = first & (F.col("file_size") - F.col("_bytes")).between(2, 3)
+        line = F.when(lost_mark, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
     before = F.col("_bytes_before")
     if framing == "quotes":
         local_ends = F.when(F.col("_P") == 0, F.col("_even_before")).otherwise(F.col("_odd_before"))
@@ -128,7 +142,7 @@ def numbered_lines(lines: DataFrame, framing: str = "quotes", carry: tuple[str,
         raise ValueError(f"unknown framing {framing!r}; use 'quotes' or 'start'")
     byte_start = before + F.col("_bb")
     return joined.select(
-        "file_id", "chunk", "ord", "line",
+        "file_id", "chunk", "ord", line.alias("line"),
         record_no.cast("long").alias("record_no"),
         byte_start.cast("long").alias("byte_start"),
         (F.col("_b") - 1).cast("long").alias("line_bytes"),

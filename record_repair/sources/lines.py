@@ -8,11 +8,14 @@ numbers) and ordered inside each chunk. The columns are
     chunk    long, increasing through the file
     ord      long, increasing through a chunk
     line     the line's text without its LF; a CR of a CRLF line stays
+
+and, for files read as text, ``file_size``: the file's size in bytes, from which
+framing sees that the reader dropped a byte-order mark; -1 for compressed files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Lines per chunk when lines come from a table with line numbers. It bounds
@@ -20,6 +23,24 @@ from pyspark.sql import functions as F
 # lines/CHUNK_LINES rows, and a file's chunks are ordered in one task.
 CHUNK_LINES = 32768
 
+# Files that Spark decompresses by their name, so that their size tells nothing about their text.
+_COMPRESSED = r"(?i)\.(gz|gzip|bz2|deflate|snappy|lz4|zst|zstd|xz)$"
+
+
+def text_size() -> Column:
+    """Bytes of the text file that a row was read from; -1 when it is compressed."""
+    compressed = F.col("_metadata.file_name").rlike(_COMPRESSED)
+    return F.when(compressed, F.lit(-1).cast("long")).otherwise(F.col("_metadata.file_size"))
+
+
+def file_name(path: Column, root: str) -> Column:
+    """A file's path relative to ``root``, as the file system spells it.
+
+    ``path`` is ``_metadata.file_path``, in which special characters are encoded.
+    """
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(plain, "^([a-zA-Z0-9]+:)?/*" + _regex_quote(_strip_scheme(root).strip("/")) + "/", "")
+
 
 def lines_from_table(file_lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> DataFrame:
     """Lines from a table ``(file_id, line_no, line[, part_time])``.
@@ -58,6 +79,7 @@ def read_text_lines(spark: SparkSession, root: str, paths: list[str] | None = No
         F.monotonically_increasing_id().alias("ord"),
         F.col("value").alias("line"),
         F.regexp_extract(path, r"part_time=([^/]*)/", 1).alias("part_time"),
+        text_size().alias("file_size"),
     )
 
 
