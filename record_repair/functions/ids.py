@@ -29,6 +29,15 @@ def readable_timestamp(c: Column) -> Column:
     return F.when(shape, body.try_cast("timestamp_ntz"))
 
 
+def event_time(c: Column) -> Column:
+    """The instant that :func:`readable_timestamp` reads as UTC, with its fraction; null if unreadable."""
+    whole = readable_timestamp(c)
+    digits = F.rpad(F.regexp_extract(c, r"\.([0-9]{1,6})Z?\z", 1), 6, "0").cast("long")
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    # Counted from the epoch, so that the session's time zone has no part in it.
+    return F.when(whole.isNotNull(), F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, whole) + digits))
+
+
 def quote_count(c: Column) -> Column:
     """Number of '\"' characters in ``c``."""
     return F.length(c) - F.length(F.replace(c, F.lit('"'), F.lit("")))

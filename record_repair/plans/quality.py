@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from record_repair.functions.ids import readable_timestamp, utf8_bytes, valid_id
 from record_repair.operators import quality, rewrite
+from record_repair.operators.runaway import runaway_lines
 from record_repair.plans import landing
+from record_repair.plans.session import fresh_dir
 from record_repair.schema import EVENT_COLUMNS
+from record_repair.sources.lines import lines_from_table
+
+OVERFLOW_COLUMNS = "file_id bigint, record_no bigint, n_lines bigint, line_no bigint, line string"
 
 
 def quality_counters(spark: SparkSession, root: str) -> DataFrame:
@@ -132,9 +137,12 @@ def oversized(records: DataFrame, max_lines: int = 200, max_bytes: int = 65536)
 
 
 def oversized_records(spark: SparkSession, root: str, max_lines: int = 200, max_bytes: int = 65536) -> DataFrame:
-    return oversized(landing.records(spark, root), max_lines, max_bytes).select(
-        "file_id", "record_no", "n_lines", "bytes", "cause"
-    )
+    """Records over a cap, kept out of the rules: written to a quarantine table with their text and read back."""
+    path = fresh_dir(spark, "oversized-records")
+    found = oversized(landing.records(spark, root), max_lines, max_bytes)
+    found.select("file_id", "record_no", "n_lines", "bytes", "cause", "raw").write.parquet(path)
+    schema = "file_id bigint, record_no bigint, n_lines bigint, bytes bigint, cause string"
+    return spark.read.schema(schema).parquet(path)
 
 
 def late_events_by_lag(spark: SparkSession, root: str) -> DataFrame:
@@ -242,3 +250,11 @@ SELECT CAST(length(bin(strlen(raw) + 1)) - 1 AS INTEGER) AS bucket, CAST(count(*
        CAST(count(*) FILTER (WHERE n_lines > 1) AS BIGINT) AS multi_line, CAST(max(strlen(raw)) AS BIGINT) AS max_bytes
 FROM records GROUP BY 1
 """
+
+
+def overflow_records(spark: SparkSession, root: str) -> DataFrame:
+    """Records in which a misplaced quote swallowed later lines, line by line, from the quarantine table."""
+    found = runaway_lines(lines_from_table(landing.file_lines(spark, root)))
+    path = fresh_dir(spark, "overflow-records")
+    found.select("file_id", "record_no", "n_lines", F.col("ord").alias("line_no"), "line").write.parquet(path)
+    return spark.read.schema(OVERFLOW_COLUMNS).parquet(path)
