@@ -23,8 +23,10 @@ from pyspark.sql import functions as F
 from record_repair.functions.timekeys import key_list
 from record_repair.operators import quality, rewrite
 from record_repair.operators.rules import classify_events
+from record_repair.plans.session import fresh_dir
 from record_repair.schema import COUNTER_COLUMNS, EVENT_COLUMNS
 from record_repair.sinks import text as sink
+from record_repair.sinks.tables import write_quarantine
 from record_repair.sources.framing import frame_records
 from record_repair.sources.lines import list_files, read_text_lines
 from record_repair.sources.parse import parse_records
@@ -50,6 +52,22 @@ def kept_lines(classified: DataFrame, dialect: str = "compat") -> DataFrame:
     return rewrite.to_delimited_lines(kept, dialect)
 
 
+#: What is kept of a classified record once its text has been parsed.
+RECORD = ["file_id", "record_no", "part_time", "n_fields", *EVENT_COLUMNS, "reject_reason", "customer_issues"]
+
+
+def stage_records(classified: DataFrame, path: str) -> DataFrame:
+    """Write classified records to the new folder ``path`` and read them back.
+
+    Outputs, counters and reports of a run then share one framing and parsing of its
+    input. The raw text is kept for rejected records only.
+    """
+    raw = F.when(F.col("reject_reason").isNotNull(), F.col("raw")).alias("raw")
+    rows = classified.select(*[c for c in RECORD if c in classified.columns], raw)
+    rows.write.parquet(path)
+    return classified.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def counters_dict(obs: Observation) -> dict[str, int]:
     got = obs.get
     return {c: int(got.get(c) or 0) for c in COUNTER_COLUMNS}
@@ -83,27 +101,33 @@ def clean_event_files(
     framing: str = "quotes",
     dialect: str = "compat",
     zipped: bool = False,
+    quarantine: str | None = None,
 ) -> dict[str, int]:
     """Simple mode: clean every file under ``src`` into ``dst``.
 
-    With ``zipped`` the files are ZIP archives, and each member is a file.
+    With ``zipped`` the files are ZIP archives, and each member is a file. Rejected
+    records are written to the table ``quarantine``, if named, with width and reason.
 
     Raises ``FileNotFoundError`` before touching ``dst`` when ``src`` does
     not exist.
     """
     _check_paths(spark, src, dst)
     classified = classify_lines(_reader(zipped)(spark, src), framing)
+    if quarantine:
+        classified = stage_records(classified, fresh_dir(spark, "cleaned-records"))
+        write_quarantine(classified.where(F.col("reject_reason").isNotNull()), quarantine)
     return write_clean(classified, dst, codec, dialect)
 
 
 @dataclass
 class RangeResult:
-    """What a range run did: keys written, keys without input, counters per key."""
+    """What a range run did: keys written, keys without input, counters per key, and its records."""
 
     keys: list[str]
     written: set[str]
     missing: list[str]
     counters: DataFrame
+    records: DataFrame
 
 
 def range_selector(grain: str, keys: list[str]):
@@ -129,10 +153,11 @@ def backfill(
     codec: str | None = "gzip",
     framing: str = "quotes",
     dialect: str = "compat",
+    quarantine: str | None = None,
 ) -> RangeResult:
     """Range mode over ``lines`` (with part_time) and the directory keys of the input.
 
-    Every visited key of ``dst`` is replaced: keys with kept records get
+    Rejected records are written to the table ``quarantine``, if named. Every visited key of ``dst`` is replaced: keys with kept records get
     them, keys whose input was all rejected become empty directories, and
     keys without input are removed. Keys outside the range are untouched.
     """
@@ -147,13 +172,16 @@ def backfill(
     # One row per visited key at most, so the set is as small as the range.
     has_input = {r["part_time"] for r in present.collect()}
     classified = classify_lines(select(lines), framing).withColumn("part_time", output_key(grain))
+    classified = stage_records(classified, fresh_dir(spark, "range-records"))
+    if quarantine:
+        write_quarantine(classified.where(F.col("reject_reason").isNotNull()), quarantine)
     out = kept_lines(classified, dialect).select("part_time", "line")
     written = sink.replace_partition_range(
         spark, out, dst, [(k, k in has_input) for k in keys], codec
     )
     counters = quality.quality_counters_by(classified, "part_time")
     missing = [k for k in keys if k not in has_input]
-    return RangeResult(keys, written, missing, counters)
+    return RangeResult(keys, written, missing, counters, classified)
 
 
 def backfill_event_files(
@@ -167,15 +195,17 @@ def backfill_event_files(
     framing: str = "quotes",
     dialect: str = "compat",
     zipped: bool = False,
+    quarantine: str | None = None,
 ) -> RangeResult:
     """Range mode over a landing root with ``part_time=<key>`` directories.
 
-    With ``zipped`` the files are ZIP archives, and each member is a file.
+    With ``zipped`` the files are ZIP archives, and each member is a file. Rejected
+    records are written to the table ``quarantine``, if named.
     """
     _check_paths(spark, src, dst)
     files = list_files(spark, src)
     lines = range_lines(spark, src, files, start, end, grain, zipped)
-    return backfill(spark, lines, files, dst, start, end, grain, codec, framing, dialect)
+    return backfill(spark, lines, files, dst, start, end, grain, codec, framing, dialect, quarantine)
 
 
 def range_lines(

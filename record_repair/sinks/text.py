@@ -15,6 +15,8 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from record_repair.plans.session import fresh_dir
+
 
 def resolve_codec(arg: str | None) -> str:
     """'snappy' when ``arg`` is snappy in any case, else 'gzip'."""
@@ -93,8 +95,8 @@ def replace_partition_range(
     visited key with whether it had at least one input file. Keys that
     receive lines are replaced by one dynamic-overwrite write, which also
     observes the set of keys written. Keys with input but no lines become
-    empty directories and keys without input are removed, both through
-    Spark's static partition overwrite with an empty result. Keys outside
+    empty directories and keys without input are removed, all through one
+    overwrite with an empty result. Keys outside
     ``keys`` are never touched. Returns the keys that received lines.
 
     ``keys`` holds one entry per hour or day of the range, so it is small
@@ -103,32 +105,47 @@ def replace_partition_range(
     obs = Observation("written_keys")
     write_partitioned_lines(lines.observe(obs, F.collect_set("part_time").alias("keys")), root, codec)
     written = set(obs.get.get("keys") or [])
-    empty = [(k, has_input) for k, has_input in keys if k not in written]
+    empty = {k: f"{root.rstrip('/')}/part_time={_directory_name(k)}" for k, _ in keys if k not in written}
     if empty:
-        table = f"rr_range_{uuid.uuid4().hex[:12]}"
-        spark.sql(
-            f"CREATE TABLE {table} (line STRING, part_time STRING) USING text "
-            f"OPTIONS (compression '{resolve_codec(codec)}') PARTITIONED BY (part_time) LOCATION '{root}'"
-        )
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        try:
-            # With its partitions in the catalog, an overwrite that leaves a
-            # partition empty drops the partition's directory too.
-            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
-            for key, has_input in empty:
-                spark.sql(
-                    f"INSERT OVERWRITE TABLE {table} PARTITION (part_time = '{key}') "
-                    "SELECT CAST(NULL AS STRING) AS line WHERE false"
-                )
-                if has_input:
-                    make_dirs(spark, f"{root.rstrip('/')}/part_time={key}")
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-            spark.sql(f"DROP TABLE IF EXISTS {table}")
+        _clear_directories(spark, empty)
+        for key, has_input in keys:
+            if has_input and key in empty:
+                make_dirs(spark, empty[key])
     return written
 
 
+def _directory_name(key: str) -> str:
+    """``key`` as Spark spells it in a directory name."""
+    return "".join(f"%{ord(c):02X}" if c < " " or c in "\"#%'*/:=?\\{[]^\x7f" else c for c in key)
+
+
+def _clear_directories(spark: SparkSession, paths: dict[str, str]) -> None:
+    """Clear the directories of some partitions, all in one statement.
+
+    They become the partitions of a table of their own, which is overwritten with
+    nothing, so Spark removes exactly these directories.
+    """
+    # A session of its own, so that its overwrite mode reaches no other write.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+
+    def text(value: str) -> str:
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+    table, location = f"rr_range_{uuid.uuid4().hex[:12]}", fresh_dir(spark, "cleared")
+    make_dirs(spark, location)  # an overwrite clears nothing while the table's own folder is missing
+    spark.sql(
+        f"CREATE TABLE {table} (line STRING, part_time STRING) USING text PARTITIONED BY (part_time) "
+        f"LOCATION {text(location)}"
+    )
+    try:
+        parts = " ".join(f"PARTITION (part_time = {text(k)}) LOCATION {text(p)}" for k, p in paths.items())
+        spark.sql(f"ALTER TABLE {table} ADD {parts}")
+        spark.sql(f"INSERT OVERWRITE TABLE {table} SELECT '' AS line, '' AS part_time WHERE false")
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def list_partition_keys(spark: SparkSession, root: str, column: str = "part_time") -> list[str]:
     """Keys of the ``<column>=<key>`` directories directly under ``root``, empty ones included.
 
