@@ -12,6 +12,7 @@ that follow train the classifier that decides which candidates are personal.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -43,6 +44,9 @@ SECRET_WORDS = ["password", "passwd", "pwd", "passphrase", "token", "secret", "k
 
 LABELLERS = ["shape", "word", "assigned", "digits"]
 
+#: Code points in each block of a text that is masked.
+BLOCK = 1_000
+
 
 def _votes(value: Column) -> list[Column]:
     """One vote, 0 or 1, of each labeller on a candidate."""
@@ -58,22 +62,32 @@ def _votes(value: Column) -> list[Column]:
     return [F.coalesce(v, F.lit(False)).cast("int") for v in votes]
 
 
+def running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each value joined with all before it, as for running totals.
+
+    Every pass joins values that lie twice as far apart as before. So an array takes
+    about log2(length) passes, and none of them copies it for each of its elements.
+    """
+    distances = F.filter(F.array(*(F.lit(1 << n) for n in range(31))), lambda d: d < F.size(values))
+    return F.aggregate(
+        distances,
+        values,
+        lambda done, d: F.transform(done, lambda v, i: F.when(i >= d, join(F.get(done, i - d), v)).otherwise(v)),
+    )
+
+
 def _found(text: Column, form: str) -> Column:
     """``start``, ``end`` (exclusive) and ``value`` of each match, by code point, in order."""
     match = "struct<start:int,end:int,value:string>"
 
     def place(values: Column) -> Column:
         gaps = F.slice(F.split(text, form, -1), F.lit(1), F.size(values))
-        steps = F.zip_with(gaps, values, lambda gap, v: F.struct(F.length(gap).alias("gap"), v.alias("value")))
-
-        def add(done: Column, step: Column) -> Column:
-            start = done["upto"] + step["gap"]
-            end = start + F.length(step["value"])
-            new = F.struct(start.alias("start"), end.alias("end"), step["value"].alias("value"))
-            return F.struct(end.alias("upto"), F.array_append(done["matches"], new).alias("matches"))
-
-        none_yet = F.struct(F.lit(0).alias("upto"), F.array().cast(f"array<{match}>").alias("matches"))
-        return F.aggregate(steps, none_yet, add, lambda done: done["matches"])
+        steps = F.zip_with(gaps, values, lambda gap, v: F.length(gap) + F.length(v))
+        return F.zip_with(
+            let(steps, lambda found: running(found, lambda a, b: a + b)),
+            values,
+            lambda end, v: F.struct((end - F.length(v)).alias("start"), end.alias("end"), v.alias("value")),
+        )
 
     return let(
         F.regexp_extract_all(text, F.lit(form), F.lit(0)),
@@ -205,24 +219,35 @@ def _validator(kind: str):
 def mask_spans(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in capitals, as ``<EMAIL>``.
 
-    Spans that overlap are replaced together, by the kind that begins first.
+    Spans that overlap are replaced together, by the kind that begins first. The text
+    is cut into blocks first, as finding a place in a long text takes as long as
+    reading up to it.
     """
-    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
-    begun = F.struct(F.lit(0).alias("upto"), F.array().cast("array<string>").alias("parts"))
 
-    def add(done: Column, span: Column) -> Column:
-        between = F.substring(text, done["upto"] + 1, span["start"] - done["upto"])
-        mark = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
-        parts = F.when(
-            span["start"] >= done["upto"], F.concat(done["parts"], F.array(between, mark))
-        ).otherwise(done["parts"])
-        return F.struct(F.greatest(done["upto"], span["end"]).alias("upto"), parts.alias("parts"))
+    def piece(blocks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / BLOCK).cast("int")
+        n = F.floor((end - 1) / BLOCK).cast("int") - first + 1
+        found = F.array_join(F.slice(blocks, first + 1, F.greatest(n, F.lit(0))), "")
+        return F.when(end > start, F.substring(found, start - first * BLOCK + 1, end - start)).otherwise("")
 
-    def finish(done: Column) -> Column:
-        rest = F.substring(text, done["upto"] + 1, F.length(text))
-        return F.concat(F.array_join(done["parts"], ""), rest)
+    def masked(blocks: Column, ordered: Column, upto: Column) -> Column:
+        # ``upto`` is where each span and all before it end.
+        def part(span: Column, i: Column) -> Column:
+            done = F.when(i > 0, F.get(upto, i - 1)).otherwise(0)
+            mark = F.concat(F.lit("<"), F.upper(span["kind"]), F.lit(">"))
+            return F.when(span["start"] >= done, F.concat(piece(blocks, done, span["start"]), mark)).otherwise("")
 
-    return F.when(F.size(spans) > 0, F.aggregate(ordered, begun, add, finish)).otherwise(text)
+        rest = piece(blocks, F.element_at(upto, -1), F.length(text))
+        return F.concat(F.array_join(F.transform(ordered, part), ""), rest)
+
+    ordered = F.sort_array(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"])))
+    ends = let(F.transform(ordered, lambda s: s["end"]), lambda found: running(found, F.greatest))
+    blocks = F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{BLOCK}}}+"), F.lit(0))
+    all_masked = let(
+        F.struct(blocks.alias("blocks"), ordered.alias("ordered"), ends.alias("ends")),
+        lambda found: masked(found["blocks"], found["ordered"], found["ends"]),
+    )
+    return F.when(F.size(spans) > 0, all_masked).otherwise(text)
 
 
 def find_personal_data(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
