@@ -4,8 +4,12 @@ A text is the sequence of its words. Each run of ``GRAM`` words is hashed, and o
 every ``SPAN`` neighbouring runs the smallest hash is kept as a fingerprint. Two
 texts that share ``GRAM + SPAN - 1`` words in a row therefore share a fingerprint
 at the same place of the passage. Fingerprints of documents and benchmark items are
-joined, and each hit is extended to both sides as far as the words agree, so every
-passage of that length or longer is found whole, and nothing shorter is reported.
+joined, and each hit is extended to the windows of that many words around it; those
+that an item holds too are shared. So every passage of that length or longer is
+found whole, and nothing shorter is reported.
+
+Both joins look up distinct hashes, each with all of its items in one row. So a phrase
+that begins thousands of items costs a document no more than one that begins a few.
 """
 
 from __future__ import annotations
@@ -83,91 +87,112 @@ def winnow(words: Column) -> Column:
     return F.array_distinct(smallest)
 
 
-def _fingerprints(words: Column, edge: int) -> Column:
-    """``mark``, ``place`` and the hashes of the words ``around`` each fingerprint.
+def _windows_around(words: Column, runs: Column, place: Column) -> Column:
+    """``start``, ``end`` and hash of each window of ``PASSAGE`` words that holds the run at ``place``."""
+    first = F.greatest(place - (PASSAGE - GRAM), F.lit(0))
+    last = F.least(place, F.size(words) - PASSAGE)
+    starts = F.when(last >= first, F.sequence(first, last)).otherwise(F.array().cast("array<int>"))
+    return F.transform(
+        starts, lambda at: F.struct(at.alias("start"), (at + PASSAGE).alias("end"), F.get(runs, at).alias("_window"))
+    )
 
-    ``around`` begins ``PASSAGE - GRAM`` words before the run and ends as many after
-    it; beyond the ends of the text it holds ``edge``.
-    """
-    reach = PASSAGE - GRAM
-    edges = F.array_repeat(F.lit(edge).cast("long"), reach)
-
-    def fingerprint(placed: Column, padded: Column) -> Column:
-        place = placed.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int")
-        return F.struct(
-            F.shiftright(placed, PLACE_BITS).alias("mark"),
-            place.alias("place"),
-            F.slice(padded, place + 1, F.lit(GRAM + 2 * reach)).alias("around"),
-        )
 
-    return let(
-        F.concat(edges, words, edges),
-        lambda padded: F.transform(winnow(words), lambda placed: fingerprint(placed, padded)),
-    )
+def _sent_if_small(known: DataFrame) -> DataFrame:
+    return F.broadcast(known) if known.count() <= SENT_WHOLE else known
 
 
-def _agreeing(ours: Column, theirs: Column) -> tuple[Column, Column]:
-    """How many words agree before and after the joined run, without a gap."""
-    reach = PASSAGE - GRAM
-    differing = F.filter(
-        F.sequence(F.lit(0), F.lit(GRAM + 2 * reach - 1)), lambda i: ours[i] != theirs[i]
-    )
-    before = F.array_max(F.filter(differing, lambda i: i < reach + GRAM))
-    after = F.array_min(F.filter(differing, lambda i: i >= reach))
-    left = F.lit(reach) - F.coalesce(before + 1, F.lit(0))
-    right = F.coalesce(after, F.lit(GRAM + 2 * reach)) - F.lit(reach + GRAM)
-    return left, right
+def _by_hash(hashes: DataFrame, name: str) -> DataFrame:
+    """One row for each distinct hash, with the ids of the items that hold it."""
+    return hashes.groupBy(name).agg(F.collect_set("item").alias("_items"))
 
 
 def _long_item_hits(documents: DataFrame, items: DataFrame) -> DataFrame:
-    """Shared passages, and one row with a null ``item`` and the length of each document."""
-    known = items.select("item", F.inline(_fingerprints(F.col("words"), edge=1))).select(
-        "item", F.col("mark").alias("_mark"), F.col("around").alias("_theirs")
+    """Shared windows with their items, and one row without items and with the length of each document."""
+    long = items.filter(F.size("words") >= PASSAGE)
+    marks = long.select(F.explode(_marks(F.col("words"))).alias("_mark")).distinct()
+    windows = _by_hash(
+        long.select("item", F.explode(run_hashes(F.col("words"), PASSAGE)).alias("_window")), "_window"
     )
-    if known.count() <= SENT_WHOLE:
-        known = F.broadcast(known)
-
-    def marks(words: Column) -> Column:
-        whole = F.struct(
-            F.lit(-1).cast("long").alias("mark"),
-            F.size(words).alias("place"),
-            F.array().cast("array<bigint>").alias("around"),
+    marks, windows = _sent_if_small(marks), _sent_if_small(windows)
+
+    def placed(words: Column) -> Column:
+        whole = F.struct(F.lit(None).cast("long").alias("mark"), F.size(words).alias("place"), words.alias("near"))
+        # Only the words that a shared passage can hold go along with a fingerprint.
+        reach = PASSAGE - GRAM
+        found = F.transform(
+            winnow(words),
+            lambda p: let(
+                p.bitwiseAND(F.lit((1 << PLACE_BITS) - 1)).cast("int"),
+                lambda place: F.struct(
+                    F.shiftright(p, PLACE_BITS).alias("mark"),
+                    place.alias("place"),
+                    F.slice(words, F.greatest(place - reach, F.lit(0)) + 1, F.least(place, F.lit(reach)) + GRAM + reach).alias("near"),
+                ),
+            ),
         )
-        return F.concat(F.array(whole), _fingerprints(words, edge=0))
+        return F.concat(F.array(whole.withField("near", F.array().cast("array<bigint>"))), found)
 
-    found = documents.select("doc_id", "copy", F.inline(let(word_hashes(F.col("text")), marks)))
-    left, right = _agreeing(F.col("around"), F.col("_theirs"))
-    is_length = F.col("mark") == -1
-    hits = found.join(known, F.col("mark") == F.col("_mark"), "left").filter(
-        is_length | F.col("item").isNotNull()
+    found = documents.select("doc_id", "copy", F.inline(let(word_hashes(F.col("text")), placed)))
+    known = found.join(marks, F.col("mark") == F.col("_mark"), "left").filter(
+        F.col("mark").isNull() | F.col("_mark").isNotNull()
     )
-    return hits.select(
+    is_length = F.col("mark").isNull()
+    # Places count from the first of the words that came along.
+    offset = F.greatest(F.col("place") - (PASSAGE - GRAM), F.lit(0))
+    around = let(
+        run_hashes(F.col("near"), PASSAGE),
+        lambda runs: _windows_around(F.col("near"), runs, F.col("place") - offset),
+    )
+    nothing = F.array(F.struct(F.lit(0).alias("start"), F.lit(0).alias("end"), F.lit(None).cast("long").alias("_window")))
+    extended = known.select(
         "doc_id",
         "copy",
-        "item",
         F.when(is_length, F.col("place")).alias("length"),
-        F.when(~is_length, F.col("place") - left).alias("start"),
-        F.when(~is_length, F.col("place") + GRAM + right).alias("end"),
-    ).filter(F.col("item").isNull() | (F.col("end") - F.col("start") >= PASSAGE))
-
-
-def _short_item_hits(documents: DataFrame, items: DataFrame, length: int) -> DataFrame:
-    """Places where all ``length`` words of an item stand in a document."""
-    known = items.filter(F.size("words") == length).select(
-        "item", run_hashes(F.col("words"), length)[0].alias("_run")
+        offset.alias("_offset"),
+        F.inline(F.when(is_length, nothing).otherwise(around)),
     )
-    if known.count() <= SENT_WHOLE:
-        known = F.broadcast(known)
-    runs = documents.select(
-        "doc_id", "copy", F.posexplode(run_hashes(word_hashes(F.col("text")), length)).alias("start", "run")
+    return (
+        extended.withColumnRenamed("_window", "_ours")
+        .join(windows, F.col("_ours") == F.col("_window"), "left")
+        .filter(F.col("length").isNotNull() | F.col("_items").isNotNull())
+        .select(
+            "doc_id",
+            "copy",
+            F.col("_items").alias("found"),
+            "length",
+            (F.col("_offset") + F.col("start")).alias("start"),
+            (F.col("_offset") + F.col("end")).alias("end"),
+        )
     )
-    return runs.join(known, F.col("run") == F.col("_run")).select(
-        "doc_id",
-        "copy",
-        "item",
-        F.lit(None).cast("int").alias("length"),
-        "start",
-        (F.col("start") + length).alias("end"),
+
+
+def _marks(words: Column) -> Column:
+    """The fingerprints of a text without their places."""
+    return F.transform(winnow(words), lambda placed: F.shiftright(placed, PLACE_BITS))
+
+
+def _short_item_hits(documents: DataFrame, items: DataFrame, lengths: list[int]) -> DataFrame:
+    """Places where all words of an item stand in a document, for items of these lengths.
+
+    The documents are read once for all lengths.
+    """
+
+    def of_length(words: Column, n: int) -> Column:
+        return F.transform(
+            run_hashes(words, n),
+            lambda run, at: F.struct(F.xxhash64(run, F.lit(n)).alias("run"), at.alias("start"), (at + n).alias("end")),
+        )
+
+    def runs(words: Column) -> Column:
+        return F.concat(*(of_length(words, n) for n in lengths))
+
+    # An item is known by the run that is all of it, not by shorter ones inside it.
+    short = items.filter(F.size("words").isin(lengths)).select("item", "words", F.inline(runs(F.col("words"))))
+    whole = short.filter(F.col("end") - F.col("start") == F.size("words"))
+    known = _sent_if_small(_by_hash(whole.select("item", F.col("run").alias("_run")), "_run"))
+    found = documents.select("doc_id", "copy", F.inline(let(word_hashes(F.col("text")), runs)))
+    return found.join(known, F.col("run") == F.col("_run")).select(
+        "doc_id", "copy", F.col("_items").alias("found"), F.lit(None).cast("int").alias("length"), "start", "end"
     )
 
 
@@ -202,8 +227,8 @@ def find_contamination(
     stand together; items without words or with a null id count for nothing.
 
     Null texts have no words. Rows that repeat an id and a text give one row.
-    Document texts are read once and never shuffled; only hits are, and one short
-    row for each document.
+    Document texts are read once, and once more if there are items of fewer than ten
+    words. They are never shuffled; only hits are, and one short row for each document.
     """
     rows = documents.select(
         F.col(id_col).alias("doc_id"),
@@ -215,15 +240,16 @@ def find_contamination(
     )
     lengths = items.select(F.size("words").alias("n")).filter(F.col("n").between(1, PASSAGE - 1))
     hits = _long_item_hits(rows, items)
-    for (length,) in lengths.distinct().orderBy("n").collect():
-        hits = hits.unionByName(_short_item_hits(rows, items, length))
-    passage = F.when(F.col("item").isNotNull(), F.struct("start", "end"))
+    short = [n for (n,) in lengths.distinct().orderBy("n").collect()]
+    if short:
+        hits = hits.unionByName(_short_item_hits(rows, items, short))
+    passage = F.when(F.col("found").isNotNull(), F.struct("start", "end"))
     return (
         hits.groupBy("doc_id", "copy")
         .agg(
             F.max("length").cast("long").alias("n_words"),
             F.sort_array(F.collect_set(passage)).alias("passages"),
-            F.sort_array(F.collect_set("item")).alias("items"),
+            F.sort_array(F.array_distinct(F.flatten(F.collect_set("found")))).alias("items"),
         )
         .select(
             "doc_id",

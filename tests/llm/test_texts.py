@@ -346,3 +346,23 @@ def test_numbers_have_no_gaps(spark):
     rows = spark.range(500).selectExpr("id", "CASE WHEN id % 3 = 0 THEN NULL ELSE id % 2 END AS part")
     found = number_rows(rows, "part", ["id"], "place", slices=7).toPandas()
     assert found.groupby("part", dropna=False).place.apply(lambda p: sorted(p) == list(range(len(p)))).all()
+
+
+def test_phrases_that_many_items_share_cost_little(spark):
+    # Made-up questions that begin alike, and documents full of that beginning.
+    opening = "which one of the following is not the best "
+    items = [(i, f"{opening} answer{i} to question{i} about thing{i}") for i in range(10_000)] + [(-1, "one of"), (-2, "best")]
+    texts = [(i, f"{opening} word{i} " * 40) for i in range(500)] + [(600, f"x {opening} answer7 to question8"), (601, None)]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.find_contamination(spark.createDataFrame(texts, SCHEMA), benchmark)
+    got = {r.doc_id: (r.n_hit, r["items"]) for r in found.collect()}
+    assert got.pop(600) == (11, ["-1", "-2", "7"]) and got.pop(601) == (0, [])
+    assert set(map(str, got.values())) == {str((120, ["-1", "-2"]))}
+
+
+def test_a_text_with_very_many_addresses(spark):
+    n = 50_000
+    rows = spark.createDataFrame([(1, "é at 10.0.0.1 x" * n)], SCHEMA)
+    spans = personal.find_personal_data(rows).first().spans
+    assert [(s.start, s.end) for s in spans] == [(15 * i + 5, 15 * i + 13) for i in range(n)]
+    assert personal.mask_personal_data(rows).first().text == "é at <IP> x" * n
