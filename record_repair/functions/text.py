@@ -107,6 +107,6 @@ def session_id(prop: Column) -> Column:
     """Characters after the first '\"sid\":\"' up to the next quote; null if absent or empty."""
     marker = '"sid":"'
     pos = F.instr(prop, marker)
-    rest = prop.substr(pos + len(marker), F.lit(1 << 30))
+    rest = prop.substr(pos + len(marker), F.length(prop))
     sid = F.substring_index(rest, '"', 1)
     return F.when((pos > 0) & (sid != ""), sid)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from record_repair.functions.ids import quote_count
 from record_repair.plans import landing
-from record_repair.schema import RECORD_START_PATTERN
+from record_repair.schema import EXPECTED_FIELDS, RECORD_START_PATTERN
 from record_repair.sources.framing import frame_records, numbered_lines
 from record_repair.sources.lines import lines_from_table
 
@@ -67,7 +67,8 @@ def line_features(lines: DataFrame) -> DataFrame:
         F.col("line").rlike(RECORD_START_PATTERN).cast("int").cast("string"),
         F.col("line").startswith('"').cast("int").cast("string"),
         (quote_count(F.col("line")) % 2).cast("string"),
-        F.least(commas, F.lit(12)).cast("string"),
+        # Separators up to those of a whole record; more of them say no more than that.
+        F.when(commas < EXPECTED_FIELDS, commas.cast("string")).otherwise("more"),
         F.coalesce((quote_count(prev) % 2).cast("string"), F.lit("n")),
         F.coalesce(F.regexp_replace(prev, "\r$", "").endswith('"').cast("int").cast("string"), F.lit("n")),
         (F.col("line") == "").cast("int").cast("string"),
