@@ -23,9 +23,6 @@ from pyspark.sql import functions as F
 #: About so many documents of each label train the model.
 TRAINED_ON = 2000
 
-#: Words known to the random field at most; the most frequent are taken.
-VOCABULARY = 2000
-
 WORD = re.compile(r"\w+")
 
 #: A sentence ends at these marks; the chain starts anew after them.
@@ -89,12 +86,17 @@ def _log_partition(weights: np.ndarray, lengths: np.ndarray, steps: np.ndarray)
     return float(np.logaddexp(value[:, 0], value[:, 1]).sum())
 
 
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case, as many as ``WORD`` finds in the text as it is."""
+    return [word.lower() for word in WORD.findall(text)]
+
+
 def sentences(text: str) -> list[tuple[int, list[str]]]:
     """The words in lower case of each sentence, with the place where it begins."""
     found, at = [], 0
     for end in [*SENTENCE_END.finditer(text), None]:
         upto = end.start() if end else len(text)
-        words = WORD.findall(text[at:upto].lower())
+        words = words_of(text[at:upto])
         if words:
             found.append((at, words))
         at = end.end() if end else upto
@@ -119,7 +121,7 @@ def telling_words(texts: list[str], toxic: list[int]) -> list[str]:
     before: list[dict[str, set[str]]] = [defaultdict(set), defaultdict(set)]
     holding: list[Counter[str]] = [Counter(), Counter()]
     for text, label in zip(texts, toxic, strict=True):
-        words = WORD.findall(text.lower())
+        words = words_of(text)
         holding[label].update(set(words))
         for last, word in zip(["", *words], words, strict=False):
             before[label][word].add(last)
@@ -131,7 +133,7 @@ def telling_words(texts: list[str], toxic: list[int]) -> list[str]:
         for word, n in count.items()
         if n >= least and n / totals[1] >= np.exp(2) * (holding[0][word] + 0.1) / totals[0]
     ]
-    return sorted(found, key=lambda word: (-count[word], word))[:VOCABULARY]
+    return sorted(found, key=lambda word: (-count[word], word))
 
 
 def train_toxicity(texts: list[str], toxic: list[int], rounds: int = 60) -> ToxicityModel:

@@ -366,3 +366,19 @@ def test_a_text_with_very_many_addresses(spark):
     spans = personal.find_personal_data(rows).first().spans
     assert [(s.start, s.end) for s in spans] == [(15 * i + 5, 15 * i + 13) for i in range(n)]
     assert personal.mask_personal_data(rows).first().text == "é at <IP> x" * n
+
+
+def test_toxic_spans_fit_texts_whose_letters_grow_in_lower_case(spark):
+    # "grobble" stands for a toxic word, made up for the test.
+    toxic = [f"you {a} grobble {b}" for a in "abcdef" for b in "uvwxyz"]
+    plain = [f"you {a} kind {b}" for a in "abcdef" for b in "uvwxyz"]
+    model = toxicity.train_toxicity(toxic + plain, [1] * 36 + [0] * 36)
+    text = "İİİİ İstanbul and grobble here"
+    row = toxicity.score_toxicity(spark.createDataFrame([(1, text)], SCHEMA), model).first()
+    assert [text[s.start : s.end] for s in row.spans] == ["grobble"]
+
+
+def test_every_telling_word_is_known():
+    # Made-up words, more than any limit on their number would keep.
+    toxic = [f"{start} " + " ".join(f"w{n} z{start}" for n in range(3_000)) for start in "abcdef"]
+    assert len(toxicity.telling_words(toxic + ["calm words"] * 20, [1] * 6 + [0] * 20)) >= 3_000
