@@ -26,7 +26,7 @@ def test_runaway_records_are_returned_line_by_line(spark):
     # Made-up lines; quotes were misplaced for the test.
     files = [
         (1, "2024030110", '1,"a\nb, ""c""",2\r\n3,x"y\n4,"z"\n5,v'),   # record 2 swallows lines 3 to 4 by a stray quote
-        (2, "2024030110", '﻿"a\nb",1\n2,"open\nto the\nend'),           # record 2 never closes
+        (2, "2024030110", '\ufeff"a\nb",1\n2,"open\nto the\nend'),           # record 2 never closes
         (3, "2024030110", '"a""\n"" b"\n"c" d,"e\nf"\n"a"x\n,"\n"'),  # a quote before more text, then well-formed ones
         (4, "2024030110", "\n".join(['1,"long'] + ["line, with ""comma"] * 50 + ['end",2'])),
     ]
@@ -48,7 +48,7 @@ def expected_runaways(files):
             record.append(line)
             quotes += line.count('"')
             if quotes % 2 == 0 or at == len(lines) - 1:
-                raw = "\n".join(record).removesuffix("\r").removeprefix("﻿" if no == 1 else "")
+                raw = "\n".join(record).removesuffix("\r").removeprefix("\ufeff" if no == 1 else "")
                 if len(record) > 1 and not all(map(well_formed, fields_of(raw))):
                     found.add((file_id, no))
                 record, no = [], no + 1
@@ -143,7 +143,7 @@ def test_a_range_run_reports_counters_and_missing_days(spark, landed, scratch):
 
 
 def test_audit_finds_lost_and_doubled_lines(spark):
-    due = spark.createDataFrame([("a", "x"), ("a", "x"), ("a", "﻿y"), ("b", "1\n2")], "part_time string, line string")
+    due = spark.createDataFrame([("a", "x"), ("a", "x"), ("a", "\ufeffy"), ("b", "1\n2")], "part_time string, line string")
     written = spark.createDataFrame([("a", "x"), ("a", "y"), ("a", "z"), ("b", "1"), ("b", "2")], due.schema)
     got = {tuple(r) for r in audit_lines(due, written).collect()}
     assert got == {("a", 3, 3, 1, 1), ("b", 1, 2, 1, 2)}

@@ -28,12 +28,12 @@ def _zip(root, name, members):
 
 def test_landing_stream_traces_every_record(spark, scratch):
     src, dst, ck = (os.path.join(scratch, x) for x in ("in box", "out", "ck"))
-    _put(src, "a b+c%20{1}.csv", f"﻿{GOOD.format(1)}\r\n{BAD.format(2)}\n")
-    _put(src, "web/2024/no end.txt", f'﻿"1",c3{GOOD.format(3)[4:]}')  # the last line has no line end
+    _put(src, "a b+c%20{1}.csv", f"\ufeff{GOOD.format(1)}\r\n{BAD.format(2)}\n")
+    _put(src, "web/2024/no end.txt", f'\ufeff"1",c3{GOOD.format(3)[4:]}')  # the last line has no line end
     _put(src, "empty.csv", "")
     run = lambda: landing.ingest_landing_stream(spark, src, dst, ck, max_files_per_trigger=2).awaitTermination()
     run()
-    _zip(src, "pos/x.ZIP", {"one.csv": f"﻿{GOOD.format(4)}\n", "none.csv": "", "d/": "", "d/two.csv": f"{BAD.format(5)}\n"})
+    _zip(src, "pos/x.ZIP", {"one.csv": f"\ufeff{GOOD.format(4)}\n", "none.csv": "", "d/": "", "d/two.csv": f"{BAD.format(5)}\n"})
     _put(src, "pos/broken.zip", "this was never an archive")
     _put(src, "web/late.csv", f"{GOOD.format(1)}\n1,2")
     run()
@@ -44,10 +44,10 @@ def test_landing_stream_traces_every_record(spark, scratch):
         return f'{first},c{n},5,2024-03-01 10:00:00,v,"{{""sid"":""s{n}""}}\\nmore, yes",,j,p,c,"9"'
 
     assert got == {
-        ("a b+c%20{1}.csv", None, 1): (None, line("﻿1", 1)),
+        ("a b+c%20{1}.csv", None, 1): (None, line("\ufeff1", 1)),
         ("a b+c%20{1}.csv", None, 2): ("INVALID_EVENT_TYPE", BAD.format(2)),
-        ("web/2024/no end.txt", None, 1): (None, line('"﻿""1"""', 3)),
-        ("pos/x.ZIP", "one.csv", 1): (None, line("﻿1", 4)),
+        ("web/2024/no end.txt", None, 1): (None, line('"\ufeff""1"""', 3)),
+        ("pos/x.ZIP", "one.csv", 1): (None, line("\ufeff1", 4)),
         ("pos/x.ZIP", "d/two.csv", 1): ("INVALID_EVENT_TYPE", BAD.format(5)),
         ("web/late.csv", None, 1): (None, line("1", 1)),
         ("web/late.csv", None, 2): ("INVALID_COLUMN_COUNT", "1,2"),
@@ -62,6 +62,6 @@ def test_landing_stream_traces_every_record(spark, scratch):
 
 def test_file_jobs_keep_a_byte_order_mark(spark, scratch):
     src = os.path.join(scratch, "in")
-    _put(src, "part_time=2024030110/a.csv", f"﻿{GOOD.format(1)}\n" * 2)
+    _put(src, "part_time=2024030110/a.csv", f"\ufeff{GOOD.format(1)}\n" * 2)
     records = jobs.scan_event_partitions(spark, src, "2024-03-01", "2024-03-02")
-    assert [r.customer_id_type_id for r in records.orderBy("record_no").collect()] == ["﻿1", "﻿1"]
+    assert [r.customer_id_type_id for r in records.orderBy("record_no").collect()] == ["\ufeff1", "\ufeff1"]

@@ -20,7 +20,7 @@ ODD_RECORDS = [
     'a"b,c',
     '"unclosed,field',
     '"",""',
-    "﻿head,er",
+    "\ufeffhead,er",
     "1,UNKNOWN,7,2024-03-01 00:00:00,v1,\"{\"\"sid\"\":\"\"s1\"\"}\",k,j,p,c,\"9,5\"",
 ]
 
