@@ -115,3 +115,8 @@ def key_list(start: str, end: str, grain: str = "day") -> list[str]:
         keys.append(cur.strftime(fmt))
         cur = cur + step
     return keys
+
+
+def utc_date(c: Column) -> Column:
+    """The UTC date of a timestamp, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(c) / F.lit(86_400_000_000)).cast("int"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from record_repair.functions.ids import event_time, valid_id
@@ -15,25 +15,33 @@ EVENT_TABLE = (
 )
 EVENT_TABLE_COLUMNS = [c.split()[0] for c in EVENT_TABLE.split(", ")]
 
+#: Records that are equal in these fields are one event.
+IDENTITY = [c for c in EVENT_COLUMNS if c != "source_key"]
 
-def typed_events(kept: DataFrame) -> DataFrame:
-    """One row per distinct kept record, with typed ids, time and session.
 
-    Records that are equal in all fields but ``source_key`` are one event. A customer
-    type that isn't a valid id is null, and so is an empty or unknown customer.
-    """
-    # Each task keeps one copy before the shuffle, however often a file was sent.
-    distinct = kept.select(*[c for c in EVENT_COLUMNS if c != "source_key"]).distinct()
+def typed_columns() -> list[Column]:
+    """The columns of the event table, from the text fields of a kept record."""
     type_id, customer = F.col("customer_id_type_id"), F.col("customer_id")
-    return distinct.select(
+    return [
         F.when(valid_id(type_id), type_id.try_cast("int")).alias("customer_type"),
         F.when(~customer.isin("", UNKNOWN_CUSTOMER), customer).alias("customer_id"),
         F.col("event_type_id").try_cast("int").alias("event_type"),
-        "event_ts",
+        F.col("event_ts"),
         event_time(F.col("event_ts")).alias("event_time"),
         session_id(F.col("event_property")).alias("sid"),
-        "event_version", "event_property", "job_id", "process_name", "created_ts", "value",
-    )
+        *[F.col(c) for c in ("event_version", "event_property", "job_id", "process_name", "created_ts", "value")],
+    ]
+
+
+def typed_events(kept: DataFrame) -> DataFrame:
+    """One row per distinct kept record, with typed ids, time and session.
+
+    Records that are equal in all fields but ``source_key`` are one event. A customer
+    type that isn't a valid id is null, and so is an empty or unknown customer.
+    """
+    # Each task keeps one copy before the shuffle, however often a file was sent.
+    distinct = kept.select(*IDENTITY).distinct()
+    return distinct.select(*typed_columns())
 
 
 def repair_customers(events: DataFrame) -> DataFrame:
