@@ -102,3 +102,31 @@ def sample_kept_events(spark: SparkSession, root: str, fraction: float = 0.01, s
     h = F.xxhash64(F.lit(seed), F.col("file_id"), F.col("record_no"))
     u = h.bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
     return k.where(u < fraction).select("file_id", "record_no", safe_line().alias("line"))
+
+
+RESOLVE_CUSTOMER_BY_SESSION_SQL = landing.RECORDS_SQL + r"""
+, kept AS (
+  SELECT *, nullif(regexp_extract(event_property, '"sid":"([^"]*)', 1), '') AS sid FROM classified WHERE reject_reason IS NULL),
+good AS (
+  SELECT sid, count(DISTINCT customer_id) AS customers, min(customer_id) AS customer_id
+  FROM kept WHERE customer_issues = 0 AND sid IS NOT NULL GROUP BY sid)
+SELECT k.file_id, k.record_no, k.sid,
+       CASE WHEN k.sid IS NULL THEN 'no_session' WHEN customers IS NULL THEN 'no_match'
+            WHEN customers = 1 THEN 'resolved' ELSE 'ambiguous' END AS status,
+       CASE WHEN customers = 1 THEN good.customer_id END AS resolved_customer_id
+FROM kept k LEFT JOIN good USING (sid) WHERE k.customer_issues > 0
+"""
+
+CUSTOMERS_DAILY_SQL = landing.RECORDS_SQL + r"""
+SELECT part_time[1:8] AS day, count(DISTINCT customer_id) AS customers FROM classified
+WHERE reject_reason IS NULL AND customer_issues = 0 AND regexp_matches(part_time, '^[0-9]{8}') GROUP BY ALL
+"""
+
+CUSTOMER_EVENTS_SQL = landing.RECORDS_SQL + r"""
+SELECT customer_id, count(*) AS events FROM classified
+WHERE reject_reason IS NULL AND customer_issues = 0 GROUP BY customer_id
+"""
+
+RECORD_SIZES_SQL = landing.RECORDS_SQL + r"""
+SELECT feed, list(strlen(raw) ORDER BY strlen(raw)) AS sizes FROM records JOIN landing_files USING (file_id) GROUP BY feed
+"""

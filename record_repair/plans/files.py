@@ -179,3 +179,26 @@ o AS (SELECT *, first_value(file_id) OVER w AS original_id, first_value(arrived_
 SELECT file_id, original_id, part_time, CAST(date_diff('second', original_at, arrived_at) AS BIGINT) AS delay_seconds
 FROM o WHERE file_id <> original_id
 """
+
+
+FILE_INVENTORY_SQL = landing.RECORDS_SQL + r"""
+, per_file AS (
+  SELECT file_id, count(*) AS lines, CAST(sum(strlen(line) + 1) AS BIGINT) AS bytes,
+         count(*) FILTER (ends_with(line, chr(13))) AS crlf_lines
+  FROM l GROUP BY file_id),
+found AS (SELECT file_id, count(*) AS records FROM records GROUP BY file_id)
+SELECT file_id, part_time, feed, coalesce(lines, 0) AS lines, coalesce(bytes, 0) AS bytes,
+       coalesce(records, 0) AS records, coalesce(crlf_lines, 0) AS crlf_lines
+FROM landing_files LEFT JOIN per_file USING (file_id) LEFT JOIN found USING (file_id) WHERE codec = 'none'
+"""
+
+SPLIT_BOUNDARY_EXPOSURE_SQL = landing.RECORDS_SQL + r"""
+, placed AS (
+  SELECT *, sum(strlen(line) + 1) OVER (PARTITION BY file_id ORDER BY line_no) AS upto FROM n),
+spans AS (
+  SELECT count(*) AS n_lines, min(upto - strlen(line) - 1) AS first, max(upto) - 1 AS last
+  FROM placed GROUP BY file_id, record_no)
+SELECT split_bytes, count(*) AS records,
+       count(*) FILTER (n_lines > 1 AND last // split_bytes > first // split_bytes) AS exposed
+FROM spans, (VALUES (16384::BIGINT), (1048576), (134217728)) s(split_bytes) GROUP BY split_bytes
+"""

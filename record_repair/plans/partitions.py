@@ -255,3 +255,42 @@ SELECT file_id, part_time, feed, codec FROM landing_files
 WHERE NOT coalesce(regexp_full_match(part_time, '[0-9]{10}') AND try_strptime(part_time, '%Y%m%d%H') IS NOT NULL, false)
   AND NOT coalesce(regexp_full_match(part_time, '[0-9]{8}') AND try_strptime(part_time, '%Y%m%d') IS NOT NULL, false)
 """
+
+
+LATE_FILE_ARRIVALS_SQL = r"""
+WITH ends AS (
+  SELECT feed, epoch(arrived_at) AS arrived, CASE length(part_time) WHEN 10 THEN 'hour' ELSE 'day' END AS grain,
+         epoch(CASE length(part_time) WHEN 10 THEN try_strptime(part_time, '%Y%m%d%H') + INTERVAL 1 HOUR
+                                      ELSE try_strptime(part_time, '%Y%m%d') + INTERVAL 1 DAY END) AS due
+  FROM landing_files WHERE regexp_full_match(part_time, '[0-9]{8}([0-9]{2})?'))
+SELECT feed, grain, count(*) AS files, count(*) FILTER (arrived - due > 3600) AS late_files,
+       CAST(max(floor(arrived - due)) AS BIGINT) AS max_lateness_seconds
+FROM ends WHERE due IS NOT NULL GROUP BY feed, grain
+"""
+
+LATE_PARTITIONS_TO_RERUN_SQL = r"""
+WITH input AS (
+  SELECT part_time, max(arrived_at) AS last_arrival FROM landing_files
+  WHERE codec = 'none' AND regexp_full_match(part_time, '[0-9]{10}') GROUP BY part_time),
+output AS (SELECT part_time, max(written_at) AS written_at FROM output_partitions
+  WHERE output_root = '/clean/events_hourly' GROUP BY part_time)
+SELECT part_time, CASE WHEN written_at IS NULL THEN 'never_written' ELSE 'late_input' END AS reason,
+       make_timestamp(epoch_us(last_arrival)) AS last_arrival, make_timestamp(epoch_us(written_at)) AS written_at
+FROM input LEFT JOIN output USING (part_time) WHERE written_at IS NULL OR written_at < last_arrival
+"""
+
+PARTITION_COMPLETENESS_BY_DAY_SQL = r"""
+WITH days AS (SELECT strftime(DATE '2024-03-01' + CAST(i AS INT), '%Y%m%d') AS day FROM range(30) r(i))
+SELECT day, CAST(count(DISTINCT part_time) FILTER (regexp_full_match(part_time, '[0-9]{10}')) AS INT) AS hours_present,
+       CAST(24 - count(DISTINCT part_time) FILTER (regexp_full_match(part_time, '[0-9]{10}')) AS INT) AS hours_missing,
+       coalesce(bool_or(part_time = day), false) AS daily_dir
+FROM days LEFT JOIN landing_files ON codec = 'none' AND starts_with(part_time, day) GROUP BY day
+"""
+
+STALE_OUTPUT_PARTITIONS_SQL = r"""
+SELECT output_root, part_time, make_timestamp(epoch_us(written_at)) AS written_at FROM output_partitions o
+WHERE (output_root = '/clean/events_hourly'
+       AND NOT EXISTS (FROM landing_files f WHERE codec = 'none' AND f.part_time = o.part_time))
+   OR (output_root = '/clean/events_daily' AND (length(part_time) <> 8
+       OR NOT EXISTS (FROM landing_files f WHERE codec = 'none' AND f.part_time[1:8] = o.part_time)))
+"""

@@ -258,3 +258,95 @@ def overflow_records(spark: SparkSession, root: str) -> DataFrame:
     path = fresh_dir(spark, "overflow-records")
     found.select("file_id", "record_no", "n_lines", F.col("ord").alias("line_no"), "line").write.parquet(path)
     return spark.read.schema(OVERFLOW_COLUMNS).parquet(path)
+
+
+COMPAT_OUTPUT_HAZARDS_SQL = landing.RECORDS_SQL + r"""
+, kept AS (
+  SELECT event_property || value AS quoted,
+         concat(customer_id_type_id, customer_id, event_type_id, event_ts, event_version, source_key, job_id,
+                process_name, created_ts) AS bare,
+         concat(customer_id_type_id, customer_id, event_type_id, event_ts, event_version, job_id,
+                process_name, created_ts) AS written
+  FROM classified WHERE reject_reason IS NULL)
+SELECT 'line_break' AS hazard, count(*) FILTER (regexp_matches(quoted || written, '[\r\n]')) AS records FROM kept
+UNION ALL SELECT 'inner_quote', count(*) FILTER (contains(quoted, '"')) FROM kept
+UNION ALL SELECT 'bare_separator', count(*) FILTER (regexp_matches(bare, '[,"]')) FROM kept
+"""
+
+CUSTOMER_ID_ISSUES_BY_TYPE_SQL = landing.RECORDS_SQL + r"""
+, issues AS (
+  SELECT unnest([
+    CASE WHEN customer_id_type_id = '' THEN 'type_empty'
+         WHEN NOT coalesce(regexp_full_match(customer_id_type_id, '[+-]?[0-9]+')
+              AND try_cast(customer_id_type_id AS INT) >= 0, false) THEN 'type_invalid' END,
+    CASE customer_id WHEN '' THEN 'id_empty' WHEN 'UNKNOWN' THEN 'id_unknown' END]) AS issue, reject_reason
+  FROM classified WHERE n_fields = 11)
+SELECT i.issue, count(s.issue) AS records, count(s.issue) FILTER (s.reject_reason IS NULL) AS kept
+FROM (VALUES ('type_empty'), ('type_invalid'), ('id_empty'), ('id_unknown')) i(issue) LEFT JOIN issues s USING (issue)
+GROUP BY i.issue
+"""
+
+DUPLICATE_RECORDS_SQL = landing.RECORDS_SQL + r"""
+, kept AS (
+  SELECT feed, row(customer_id_type_id, customer_id, event_type_id, event_ts, event_version, event_property, job_id,
+                   process_name, created_ts, value) AS event
+  FROM classified JOIN landing_files USING (file_id) WHERE reject_reason IS NULL)
+SELECT feed, count(*) AS kept, count(DISTINCT event) AS "distinct", count(*) - count(DISTINCT event) AS extra
+FROM kept GROUP BY feed
+"""
+
+HEADER_AND_JUNK_LINES_SQL = landing.RECORDS_SQL + r"""
+, kinds AS (
+  SELECT feed, CASE
+    WHEN regexp_replace(raw, '^\x{FEFF}', '') = '' THEN 'blank'
+    WHEN regexp_replace(array_to_string(fields, ','), '^\x{FEFF}', '') = 'customer_id_type_id,customer_id,event_type_id,'
+         || 'event_ts,event_version,event_property,source_key,job_id,process_name,created_ts,value' THEN 'header'
+    WHEN n_fields = 1 THEN 'junk' END AS kind
+  FROM events JOIN landing_files USING (file_id))
+SELECT feed, kind, count(*) AS records FROM kinds WHERE kind IS NOT NULL GROUP BY feed, kind
+"""
+
+READABLE_SQL = r"""regexp_full_match(event_ts, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?Z?')
+  AND try_cast(event_ts[1:10] || ' ' || event_ts[12:19] AS TIMESTAMP) IS NOT NULL"""
+
+UNPARSEABLE_TIMESTAMPS_SQL = landing.RECORDS_SQL + rf"""
+SELECT feed, count(*) AS kept, count(*) FILTER (NOT ({READABLE_SQL})) AS unreadable
+FROM classified JOIN landing_files USING (file_id) WHERE reject_reason IS NULL GROUP BY feed
+"""
+
+LATE_EVENTS_BY_LAG_SQL = landing.RECORDS_SQL + rf"""
+, lags AS (
+  SELECT f.feed, date_diff('hour', date_trunc('hour', CAST(event_ts[1:10] || ' ' || event_ts[12:19] AS TIMESTAMP)),
+                           try_strptime(c.part_time, '%Y%m%d%H')) AS lag
+  FROM classified c JOIN landing_files f USING (file_id)
+  WHERE reject_reason IS NULL AND regexp_full_match(c.part_time, '[0-9]{{10}}')
+    AND try_strptime(c.part_time, '%Y%m%d%H') IS NOT NULL AND {READABLE_SQL})
+SELECT feed, CASE WHEN lag < 0 THEN 'future' WHEN lag < 2 THEN CAST(lag AS VARCHAR) WHEN lag < 6 THEN '2-5'
+                  WHEN lag < 24 THEN '6-23' ELSE '24+' END AS bucket, count(*) AS events
+FROM lags GROUP BY ALL
+"""
+
+TOP_EVENT_TYPES_PER_DAY_SQL = rf"""
+WITH counts AS ({EVENT_TYPE_DAILY_COUNTS_SQL.strip()}),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY events DESC, event_type) AS INT) AS rank FROM counts)
+SELECT day, rank, event_type, events FROM ranked WHERE rank <= 3
+"""
+
+OVERSIZED_RECORDS_SQL = landing.RECORDS_SQL + r"""
+SELECT file_id, record_no, n_lines, strlen(raw) AS bytes,
+       CASE WHEN n_lines <= 200 THEN 'bytes' WHEN strlen(raw) <= 65536 THEN 'lines' ELSE 'both' END AS cause
+FROM records WHERE n_lines > 200 OR strlen(raw) > 65536
+"""
+
+QUALITY_COUNTERS_BY_FEED_DAY_SQL = landing.RECORDS_SQL + r"""
+SELECT feed, c.part_time[1:8] AS part_time, count(*) AS records_in, count(*) FILTER (reject_reason IS NULL) AS number_lines,
+  count(*) FILTER (reject_reason IS NULL AND event_property = '') AS records_with_empty_props,
+  count(*) FILTER (reject_reason = 'INVALID_COLUMN_COUNT') AS invalid_column_count,
+  CAST(sum(customer_issues) AS BIGINT) AS invalid_customer_id,
+  count(*) FILTER (reject_reason = 'INVALID_EVENT_TYPE') AS invalid_event_type,
+  count(*) FILTER (reject_reason = 'INVALID_TS') AS invalid_ts,
+  count(*) FILTER (reject_reason IS NULL) / count(*) AS kept_share
+FROM classified c JOIN landing_files USING (file_id)
+WHERE regexp_matches(c.part_time, '^[0-9]{8}') GROUP BY ALL
+"""

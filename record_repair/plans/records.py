@@ -133,3 +133,12 @@ SELECT file_id, record_no, n_fields, fields FROM parsed
 CLASSIFY_EVENTS_SQL = landing.RECORDS_SQL + """
 SELECT file_id, record_no, part_time, reject_reason, customer_issues FROM classified
 """
+
+
+REJECT_SAMPLES_PER_REASON_SQL = landing.RECORDS_SQL + r"""
+, ranked AS (
+  SELECT reject_reason, feed, CAST(row_number() OVER (
+    PARTITION BY reject_reason, feed ORDER BY file_id, record_no) AS INT) AS rank, file_id, record_no, raw
+  FROM classified JOIN landing_files USING (file_id) WHERE reject_reason IS NOT NULL)
+SELECT * FROM ranked WHERE rank <= 5
+"""
