@@ -11,6 +11,7 @@ from record_repair.operators import components
 from record_repair.operators.quality import day_key
 from record_repair.operators.rewrite import safe_line
 from record_repair.plans import landing
+from record_repair.plans.session import fresh_dir
 
 
 def _kept_with_sid(spark: SparkSession, root: str) -> DataFrame:
@@ -85,11 +86,13 @@ def approx_heavy_customers(spark: SparkSession, root: str, share: float = 0.0075
 
     Counts are exact (a map-side combined aggregate, so each task ships one
     partial count per customer), which keeps every customer above 1% and none
-    under 0.5% with the default threshold. The total is one row, joined on
-    a constant key.
+    under 0.5% with the default threshold. They are stored once and read for the
+    total, which is one row joined on a constant key, and for the customers.
     """
     k = landing.kept(spark, root).where(F.col("customer_issues") == 0)
-    counts = k.groupBy("customer_id").agg(F.count(F.lit(1)).alias("events"))
+    path = fresh_dir(spark, "customer-events")
+    k.groupBy("customer_id").agg(F.count(F.lit(1)).alias("events")).write.parquet(path)
+    counts = spark.read.schema("customer_id string, events bigint").parquet(path)
     total = counts.agg(F.sum("events").alias("_n")).withColumn("_k", F.lit(1))
     j = counts.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
     return j.where(F.col("events") >= F.col("_n") * share).select("customer_id", "events")

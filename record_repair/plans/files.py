@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from record_repair.functions.ids import quote_count
@@ -71,11 +71,11 @@ def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
     files = landing.plain_files(spark, root).select("file_id", "part_time", "arrived_at")
     fp = fp.join(files, "file_id")
     key = ["_lines", "_h0hi", "_h0lo", "_h1hi", "_h1lo"]
-    w = Window.partitionBy(*key).orderBy("arrived_at", "file_id")
-    ranked = fp.withColumn("_first", F.first("file_id").over(w)).withColumn(
-        "_first_at", F.first("arrived_at").over(w)
+    # The earliest file of each content is found in every task before the shuffle.
+    earliest = fp.groupBy(*key).agg(F.min(F.struct("arrived_at", "file_id")).alias("_earliest")).select(
+        *key, F.col("_earliest.file_id").alias("_first"), F.col("_earliest.arrived_at").alias("_first_at")
     )
-    cand = ranked.where(F.col("file_id") != F.col("_first"))
+    cand = fp.join(earliest, key).where(F.col("file_id") != F.col("_first"))
     pairs = cand.select("file_id", F.col("_first").alias("original_id"), "_lines")
     a = n.alias("a")
     b = n.select(F.col("file_id").alias("original_id"), F.col("ord").alias("ord"), F.col("line").alias("oline"))
