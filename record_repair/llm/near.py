@@ -12,11 +12,16 @@ share a key too; the more orders there are, the fewer do.
 
 Documents that share a key, directly or through others, form a family. Within each
 family the whole sets are compared, so the links are exact.
+
+The more documents there are, the longer the chains of chance agreements, which can join
+many documents that have no link. The shingles of a large family are therefore dealt anew
+by other hashes, among its own members only. Linked documents share a key in every deal,
+others rarely do again, so the family falls apart without losing a link.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -33,6 +38,9 @@ ORDERS = 6
 #: Sets of a family compared in one go; larger families are split into blocks of this many.
 BLOCK = 1000
 
+#: Times that shingles are dealt anew, at most, to take families of more than ``BLOCK`` sets apart.
+DEALS = 4
+
 #: Shingles that up to so many sets of a family hold are counted pair by pair.
 FEW_HOLDERS = 32
 
@@ -404,7 +412,6 @@ def _grouped_rows(
     ).checkpoint()
     families = connected_components(sharing_keys(described))
     families = families.withColumnRenamed("component", "family").checkpoint()
-    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
 
     # The smallest id and a text that it has; null only if all ids are.
     smallest_id = F.min("doc_id").alias("smallest")
@@ -412,11 +419,16 @@ def _grouped_rows(
     is_smallest = F.col("doc_id").eqNullSafe(F.col("smallest")) & (F.col("copy") == F.col("smallest_copy"))
 
     holder = described.groupBy("node").agg(smallest_id, its_copy)
-    members = holder.join(families, "node").join(sizes, "family")
+
+    def texts_of(nodes: DataFrame, count: int) -> DataFrame:
+        """A text of each of ``count`` nodes."""
+        members = holder.join(nodes, "node")
+        return texts.join(F.broadcast(members) if count <= SENT_WHOLE else members, is_smallest)
+
+    families = _taken_apart(families, texts_of, words, percent, common)
     in_families = families.count()
-    if in_families <= SENT_WHOLE:
-        members = F.broadcast(members)
-    chosen = texts.join(members, is_smallest).select("family", "members", "node", "text")
+    sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
+    chosen = texts_of(families.join(sizes, "family"), in_families).select("family", "members", "node", "text")
 
     def sets_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -440,6 +452,55 @@ def _grouped_rows(
     )
 
 
+def _taken_apart(
+    families: DataFrame,
+    texts_of: Callable[[DataFrame, int], DataFrame],
+    words: int,
+    percent: int,
+    common: np.ndarray | None = None,
+) -> DataFrame:
+    """``families(node, family)`` with those of more than ``BLOCK`` sets split where no link can be.
+
+    ``texts_of`` gives the ``text`` of nodes, of which it is told the number. Sets that turn
+    out to be linked with nothing are left out.
+    """
+    before = None
+    for deal in range(1, DEALS + 1):
+        sizes = families.groupBy("family").agg(F.count(F.lit(1)).alias("members"))
+        sized = families.join(sizes, "family")
+        large = sized.where(F.col("members") > BLOCK).select("node", "family")
+        count = large.count()
+        # What hardly shrinks any more consists of documents that are much alike.
+        if not count or (before and count > 0.9 * before):
+            break
+        before = count
+        described = texts_of(large, count).select("node", "family", "text").mapInPandas(
+            _dealt_anew(deal, words, percent, common), "node long, keys array<long>"
+        )
+        apart = connected_components(sharing_keys(described.checkpoint())).withColumnRenamed("component", "family")
+        small = sized.where(F.col("members") <= BLOCK).select("node", "family")
+        families = small.unionByName(apart.select("node", "family")).checkpoint()
+    return families
+
+
+def _dealt_anew(deal: int, words: int, percent: int, common: np.ndarray | None):
+    """A function that gives ``node`` and ``keys`` of texts, by other hashes in each ``deal``."""
+
+    def other(found: np.ndarray) -> np.ndarray:
+        return np.sort(_mixed((found ^ _ODD[1]) + np.uint64(deal)))
+
+    aside = None if common is None else other(common)
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in _few_rows(batches):
+            # Each family has keys of its own.
+            own = batch["family"].to_numpy().view(np.uint64) * _ODD[2]
+            keys = [prefix_keys(other(shingles(text, words)), percent, aside) for text in batch["text"]]
+            yield pd.DataFrame({"node": batch["node"], "keys": [_mixed(k ^ o).view(np.int64) for k, o in zip(keys, own)]})
+
+    return describe
+
+
 def _set_hash(found: np.ndarray) -> int:
     """A hash of a whole set that does not depend on any order."""
     total = _mixed(found).sum(dtype=np.uint64, keepdims=True) + _ODD[2:3] * np.uint64(len(found))

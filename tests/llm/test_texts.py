@@ -382,3 +382,14 @@ def test_every_telling_word_is_known():
     # Made-up words, more than any limit on their number would keep.
     toxic = [f"{start} " + " ".join(f"w{n} z{start}" for n in range(3_000)) for start in "abcdef"]
     assert len(toxicity.telling_words(toxic + ["calm words"] * 20, [1] * 6 + [0] * 20)) >= 3_000
+
+
+def test_large_family_is_taken_apart_without_losing_links(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK", 5)
+    # Made-up texts: the first two differ in their last word, the others share nothing.
+    texts = [" ".join(f"w{max(0, i - 1)}x{n}" for n in range(100)) for i in range(12)]
+    texts[1] = texts[1].rsplit(" ", 1)[0] + " end"
+    docs = spark.createDataFrame(list(enumerate(texts)), "node long, text string")
+    together = spark.range(12).selectExpr("id AS node", "0L AS family")
+    left = near._taken_apart(together, lambda nodes, count: docs.join(nodes, "node"), 5, 80)
+    assert {(r.node, r.family) for r in left.collect()} == {(0, 0), (1, 0)}
