@@ -157,3 +157,17 @@ def test_spark_multiline_reader_agrees_with_framing(spark, scratch):
     want = {r.customer_id_type_id: r for r in framed.collect()}
     for r in got[:2]:
         assert [r[c] for c in EVENT_COLUMNS] == [want[r.customer_id_type_id][c] for c in EVENT_COLUMNS]
+
+
+def test_lines_are_shuffled_once(spark):
+    rows = [(1, n, f'{n},"a', "2024030110") for n in range(1, 9)]  # made-up lines with stray quotes
+    table = spark.createDataFrame(rows, "file_id long, line_no long, line string, part_time string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = frame_records(lines_from_table(table, 3))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    shuffles = [step for step in plan.split("\n") if "Exchange hashpartitioning" in step and "Reused" not in step]
+    # All lines, the totals of chunks by file and by chunk, and the records at the ends of chunks.
+    assert len(shuffles) == 4
