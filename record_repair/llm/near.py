@@ -246,7 +246,8 @@ def sharing_keys(described: DataFrame) -> DataFrame:
         nodes = np.frombuffer(b"".join(sent["second"]), dtype=np.int64)
         _, links = _joined(keys, nodes)
         known = [np.frombuffer(b"".join(done[side]), dtype=np.int64) for side in ("first", "second")]
-        return pd.DataFrame({"a": np.append(links[0], known[0]), "b": np.append(links[1], known[1])})
+        links = _stars(np.append(links, known, axis=1))
+        return pd.DataFrame({"a": links[0], "b": links[1]})
 
     packed = described.select("node", "keys").mapInPandas(
         pack, "place long, joined boolean, first binary, second binary"
@@ -255,13 +256,33 @@ def sharing_keys(described: DataFrame) -> DataFrame:
 
 
 def _joined(keys: np.ndarray, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of one holder of each key, in order, and the distinct links of all others to it."""
+    """Places of one holder of each key, in order, and links that connect all others to it."""
     order = np.argsort(keys, kind="stable")
     begins = np.append(True, np.diff(keys[order]) > 0)[: len(keys)]
     holder = order[begins]
     pairs = np.stack([nodes[order], nodes[holder][np.cumsum(begins) - 1]])
-    links = pairs[:, pairs[0] != pairs[1]]
-    return np.sort(holder), np.unique(links, axis=1) if links.size else links
+    return np.sort(holder), _stars(pairs[:, pairs[0] != pairs[1]])
+
+
+def _stars(links: np.ndarray) -> np.ndarray:
+    """The fewest links that connect the same nodes: from each to the smallest that it reaches.
+
+    Documents that are much alike share many keys, each with another holder, so their
+    links would otherwise outnumber them many times.
+    """
+    nodes, ends = np.unique(links, return_inverse=True)
+    a, b = ends.reshape(2, -1)
+    label = np.arange(len(nodes))
+    while len(a):
+        # The larger of two labels that a link joins takes the smaller one, with all that have it.
+        low, high = np.minimum(label[a], label[b]), np.maximum(label[a], label[b])
+        np.minimum.at(label, high, low)
+        while (label[label] != label).any():
+            label = label[label]
+        apart = label[a] != label[b]
+        a, b = a[apart], b[apart]
+    others = label != np.arange(len(nodes))
+    return np.stack([nodes[others], nodes[label[others]]])
 
 
 def _linked(sizes_a: np.ndarray, sizes_b: np.ndarray, shared: np.ndarray, percent: int) -> np.ndarray:
@@ -526,7 +547,7 @@ def _links_in_families(sets: DataFrame, tasks: int, percent: int) -> DataFrame:
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         # Rows that repeat an id and a text are one set.
-        for _, family in rows.drop_duplicates("node").groupby("family"):
+        for _, family in rows.drop_duplicates("node").sort_values("node").groupby("family"):
             nodes = family["node"].to_numpy()
             label = family_links([np.frombuffer(s, dtype=np.uint64) for s in family["shingles"]], percent)
             joined = label != np.arange(len(label))

@@ -1,5 +1,6 @@
 """Reports on small invented rows with known answers."""
 
+import glob
 import io
 import zipfile
 
@@ -7,6 +8,7 @@ from record_repair.functions.ids import readable_timestamp
 from record_repair.operators.components import connected_components
 from record_repair.plans import customers
 from record_repair.plans.models import reject_rate_anomalies
+from record_repair.plans.session import checkpoint_root
 from record_repair.sources.zipped import read_zip_files, zip_lines, zip_members
 from pyspark.sql import functions as F
 
@@ -32,6 +34,18 @@ def test_a_long_chain_is_one_component(spark):
     assert len(found) == 154
 
 
+def test_few_links_leave_few_files(spark):
+    # A session whose shuffles have many partitions, as a large job's do.
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "64")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(glob.glob(f"{root}/rdd-*/part-*"))
+    found = connected_components(session.range(40).selectExpr("id AS a", "id + 1 AS b"))
+    assert found.where("component = 0").count() == 41
+    assert len(set(glob.glob(f"{root}/rdd-*/part-*")) - before) < 64
+
+
 def test_customers_are_chained_by_sessions(spark):
     seen = [(f"c{i:03d}", f"s{j}") for i in range(150) for j in (i, i + 1)] + [("z", "other")]
     found = customers.connected_components(spark.createDataFrame(seen, "node string, via string")).collect()
