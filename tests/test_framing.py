@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from record_repair.sources.framing import frame_records
+from record_repair.sources.framing import frame_records, in_one_chunk
 from record_repair.sources.lines import lines_from_table, read_text_lines
 
 # Made-up files for the test: multi-line quoted fields, CRLF, a header, a
@@ -171,3 +171,22 @@ def test_lines_are_shuffled_once(spark):
     shuffles = [step for step in plan.split("\n") if "Exchange hashpartitioning" in step and "Reused" not in step]
     # All lines, the totals of chunks by file and by chunk, and the records at the ends of chunks.
     assert len(shuffles) == 4
+
+
+@pytest.mark.parametrize("framing", ["quotes", "start"])
+def test_whole_files_are_framed_with_one_shuffle(spark, scratch, framing):
+    os.makedirs(f"{scratch}/part_time=2024030101")
+    for fid, lines in FILES.items():
+        with open(f"{scratch}/part_time=2024030101/{fid}.csv", "w", newline="", encoding="utf-8") as file:
+            file.write("\ufeff" * (fid % 2) + "\n".join(lines) + "\n")
+    lines = read_text_lines(spark, scratch)
+    # Copies of lines are dropped.
+    copied = lines.unionByName(lines.where("chunk = 0"))
+    assert in_one_chunk(copied) and not in_one_chunk(lines_from_table(_table(spark), 1))
+    whole = frame_records(copied, framing, one_chunk=True)
+    assert whole._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    expected = frame_records(lines, framing)
+    assert whole.columns == expected.columns
+    columns = ["file_id", "record_no", "n_lines", "raw", "first_byte", "last_byte", "part_time"]
+    got = whole.select(*columns).collect()
+    assert len(got) > len(FILES) and sorted(got) == sorted(expected.select(*columns).collect())
