@@ -51,8 +51,8 @@ def repair_customers(events: DataFrame) -> DataFrame:
     that agrees with what the event has; with none or several it stays as it is.
 
     The pairs are counted by session, by session and type, and by session and
-    customer, in one grouping. An event then finds its count by its own values, null
-    for what it lacks, so complete events match nothing.
+    customer, in one grouping. An event that lacks something then finds its count by its
+    own values, null for what it lacks.
     """
     pairs = events.where("sid IS NOT NULL AND customer_type IS NOT NULL AND customer_id IS NOT NULL")
     pairs = pairs.select("sid", "customer_type", "customer_id").distinct()
@@ -72,8 +72,10 @@ def repair_customers(events: DataFrame) -> DataFrame:
         & F.col("customer_type").eqNullSafe(F.col("_type"))
         & F.col("customer_id").eqNullSafe(F.col("_customer"))
     )
-    repaired = events.join(known, same, "left").withColumns({
+    lacking = F.col("sid").isNotNull() & (F.col("customer_type").isNull() | F.col("customer_id").isNull())
+    repaired = events.where(lacking).join(known, same, "left").withColumns({
         "customer_type": F.coalesce("customer_type", "_found_type"),
         "customer_id": F.coalesce("customer_id", "_found_customer"),
     })
-    return repaired.select(*events.columns)
+    # All other events stay where they are; most are complete, and needn't be shuffled to learn nothing.
+    return events.where(~lacking).unionByName(repaired.select(*events.columns))

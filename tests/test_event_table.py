@@ -173,3 +173,14 @@ def test_refresh_touches_only_what_needs_it(spark, landed, scratch):
     again = refresh_output(spark, lines, files, report.where("action != 'removed'").select("part_time", "written_at"), dst)
     assert {r.action for r in again.collect()} == {"unchanged"}
     assert before == {(d, f, os.path.getmtime(os.path.join(d, f))) for d, _, names in os.walk(dst) for f in names}
+
+
+def test_complete_events_are_not_shuffled_to_be_repaired(spark):
+    from record_repair.operators.events import EVENT_TABLE, repair_customers
+
+    # Made-up events: one without a customer, one complete, one without a session.
+    rows = [(1, None, "s"), (1, "ann", "s"), (None, None, None)]
+    events = spark.createDataFrame([(t, c, 5, "", None, s, "v", "p", "j", "n", "c", "9") for t, c, s in rows], EVENT_TABLE)
+    repaired = repair_customers(events.hint("merge"))
+    assert sorted((r.sid or "", r.customer_id or "") for r in repaired.collect()) == [("", ""), ("s", "ann"), ("s", "ann")]
+    assert repaired._jdf.queryExecution().optimizedPlan().toString().startswith("Union")
