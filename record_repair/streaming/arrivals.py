@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from record_repair import jobs
 from record_repair.schema import COUNTER_COLUMNS
+from record_repair.sources.framing import in_one_chunk
 from record_repair.streaming.landing import text_lines
 
 ARRIVALS = "arrival_date date, path string"
@@ -42,7 +43,8 @@ def _clean_date(src: str, dst: str, codec: str | None, dialect: str, framing: st
         arrived = batch.collect()
         if not arrived:
             return
-        classified = jobs.classify_lines(text_lines(spark, src, [r.path for r in arrived]), framing)
+        lines = text_lines(spark, src, [r.path for r in arrived])
+        classified = jobs.classify_lines(lines, framing, in_one_chunk(lines))
         counters = jobs.write_clean(classified, f"{dst}/lines/batch_id={batch_id}", codec, dialect)
         row = (arrived[0].arrival_date, *[counters[c] for c in COUNTER_COLUMNS])
         rows = spark.createDataFrame([row] if counters["records_in"] else [], COUNTERS)
