@@ -5,6 +5,8 @@ import os
 from pyspark.sql import functions as F
 
 from record_repair import jobs
+from record_repair.functions.reuse import built_once
+from record_repair.operators import quality
 from record_repair.sources.lines import read_text_lines
 from record_repair.streaming import files as streams
 
@@ -50,3 +52,17 @@ def test_stream_restart_equals_batch(spark, scratch):
     assert sorted((r.file_id, r.reject_reason) for r in q) == [(1, "INVALID_EVENT_TYPE"), (3, "INVALID_EVENT_TYPE")]
     batches = spark.read.parquet(f"{dst}/counters").agg(F.sum("records_in")).collect()[0][0]
     assert batches == 6
+
+
+def test_columns_are_built_once_for_all_micro_batches(spark):
+    built = []
+
+    @built_once
+    def column(name):
+        built.append(name)
+        return F.col(name)
+
+    assert column("a") is column("a")
+    assert column("b") is not column("a")
+    assert built == ["a", "b"]
+    assert quality.counter_exprs() is quality.counter_exprs()
