@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from record_repair import jobs
 from record_repair.functions.reuse import built_once
 from record_repair.operators import quality
+from record_repair.sinks.tables import read_quarantine, write_quarantine
 from record_repair.sources.lines import read_text_lines
 from record_repair.streaming import files as streams
 
@@ -66,3 +67,16 @@ def test_columns_are_built_once_for_all_micro_batches(spark):
     assert column("b") is not column("a")
     assert built == ["a", "b"]
     assert quality.counter_exprs() is quality.counter_exprs()
+
+
+def test_quarantine_of_a_micro_batch_takes_one_job(spark, scratch):
+    rows = [(1, i, "20240301", 3, f"a,b,{i}", reason) for i, reason in enumerate(["INVALID_TS", "INVALID_EVENT_TYPE"] * 3)]
+    schema = "file_id long, record_no long, part_time string, n_fields int, raw string, reject_reason string"
+    rejects = spark.createDataFrame(rows, schema)
+    group = f"quarantine of {scratch}"
+    spark.sparkContext.setJobGroup(group, "write rejects")
+    write_quarantine(rejects, f"{scratch}/quarantine", rebalance=False)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)) == 1
+    got = read_quarantine(spark, f"{scratch}/quarantine").select("file_id", "record_no", "part_time", "n_fields", "raw", "reject_reason")
+    assert sorted(map(tuple, got.collect())) == sorted(rows)
